@@ -76,11 +76,38 @@ class Collection:
         p = ivf.postings(spread(self.vec_rows), self.centroids, self.codewords, self.dim, self.budget)
         return checkpointed(p)
 
-    def ann(self, queries: DataFrame, n_probe: int | None = None, shortlist: int | None = None) -> DataFrame:
-        """Approximate search of valid ``queries`` against the stored index."""
+    def ann(self, queries: DataFrame, n_probe: int | None = None, shortlist: int | None = None,
+            executor: str = "auto") -> DataFrame:
+        """Approximate search of valid ``queries`` against the stored index.
+
+        ``executor`` is ``"rows"`` (candidates travel as rows), ``"cells"``
+        (per-cell tasks, for large query sets) or ``"auto"``, which picks by
+        the number of queries.  Both return the same rows.
+        """
+        if executor == "auto":
+            executor = self.pick_executor(queries, n_probe, shortlist)
+        if executor == "cells":
+            from quiver.operators.ivf_cells import ann_search_by_cell
+            return ann_search_by_cell(queries, self.postings, self.centroids, self.codewords, self.n_valid,
+                                      self.n_cells, n_probe, shortlist, self.dim, self.budget)
         return ivf.ann_search(queries, self.postings, self.centroids, self.codewords, self.n_valid,
                               self.n_cells, n_probe, shortlist, self.dim, self.budget)
 
+    def pick_executor(self, queries: DataFrame, n_probe: int | None, shortlist: int | None) -> str:
+        """``"cells"`` when the candidate rows would outnumber the stored postings.
+
+        Candidates are about ``queries x n_probe x min(shortlist, mean cell
+        size)`` rows, each carrying a vector; per-cell tasks instead move each
+        probed posting once.
+        """
+        cells = max(1, self.n_cells)
+        mean_cell = max(1.0, self.n_valid / cells)
+        npe = (ivf.n_probe_expr(F.col("top_k"), self.n_valid, cells) if n_probe is None
+               else F.least(F.lit(cells), F.lit(int(n_probe))))
+        sl = F.col("top_k") * 20 if shortlist is None else F.lit(int(shortlist))
+        est = queries.agg(F.sum(npe * F.least(sl.cast("double"), F.lit(mean_cell))).alias("e")).first()["e"] or 0
+        return "cells" if est > self.n_valid else "rows"
+
     def exact(self, queries: DataFrame, highest_id_ties: bool = False) -> DataFrame:
         from quiver.operators.knn import exact_topk
         return exact_topk(queries, self.valid, highest_id_ties=highest_id_ties, dim=self.dim,
