@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quiver.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 _FRACTION = float(1 << 53)
 
@@ -21,7 +23,7 @@ def dense_index(df: DataFrame, order: list[str], out: str = "pos", start=0) -> D
     """
     n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = materialize(ordered.withColumn("__mid", F.monotonically_increasing_id()))
     with_pid = ordered.withColumn("__pid", F.shiftright(F.col("__mid"), 33))
     counts = with_pid.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

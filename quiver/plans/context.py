@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quiver.functions import vector as V
 from quiver.operators import ivf
 from quiver.operators.nearest import BROADCAST_BUDGET
-from quiver.session import work_dir
+from quiver.session import materialize, work_dir
 from quiver.sources.tables import read_table, spread
 
 
@@ -119,9 +119,7 @@ class Collection:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised in the checkpoint folder, lineage cut."""
-    from quiver.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def method_norm(col="method"):

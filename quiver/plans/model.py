@@ -14,6 +14,7 @@ from quiver.operators.nearest import nearest_centers
 from quiver.plans import sqlparts as S
 from quiver.plans.context import Collection
 from quiver.sources.tables import read_table
+from quiver.session import materialize
 
 # Refinement steps of the Lloyd jobs, and iterations of the cost trace.
 REFINE_STEPS = 2
@@ -155,7 +156,7 @@ def lloyd_refine_codebooks(spark: SparkSession, data_dir: str, steps: int = REFI
     """Every stored codebook after ``steps`` Lloyd steps over its cell's members."""
     c = Collection(spark, data_dir)
     members = ivf.assign_cells(c.valid, c.centroids, keep=["vec_id", "embedding"], budget_bytes=c.budget)
-    members = members.checkpoint(eager=True)
+    members = materialize(members)
     words = c.codewords.select("cell_id", "code", F.col("codeword").cast("array<double>").alias("codeword"))
     cur = words.withColumn("members", F.lit(None).cast("long"))
     if steps > 0:
@@ -174,7 +175,7 @@ def kmeans_cost_trace(spark: SparkSession, data_dir: str, iterations: int = TRAC
     for it in range(iterations + 1):
         new, assigned = lloyd_step(pts, cur, vec="embedding", point_keep=["vec_id"], center_id="cell_id",
                                    center_vec="centroid", budget_bytes=c.budget)
-        assigned = assigned.select("vec_id", F.col("cell_id").alias(f"__c{it}"), "dist2").checkpoint(eager=True)
+        assigned = materialize(assigned.select("vec_id", F.col("cell_id").alias(f"__c{it}"), "dist2"))
         cost = assigned.agg(F.sum("dist2").alias("cost"))
         if prev is None:
             stat = cost.select(F.lit(it).alias("iteration"), "cost", F.lit(None).cast("long").alias("changed"))
@@ -185,7 +186,7 @@ def kmeans_cost_trace(spark: SparkSession, data_dir: str, iterations: int = TRAC
                 F.lit(it).alias("iteration"), "cost", "changed")
         rows.append(stat.collect()[0])
         prev = assigned.select("vec_id", f"__c{it}")
-        cur = new.select("cell_id", "centroid").checkpoint(eager=True)
+        cur = materialize(new.select("cell_id", "centroid"))
     return spark.createDataFrame([(int(r["iteration"]), float(r["cost"]) if r["cost"] is not None else None,
                                    None if r["changed"] is None else int(r["changed"])) for r in rows],
                                  "iteration int, cost double, changed bigint")

@@ -13,6 +13,7 @@ from quiver.operators.knn import exact_topk
 from quiver.plans import sqlparts as _S
 from quiver.plans.context import Collection
 from quiver.sources.tables import read_table
+from quiver.session import materialize
 
 # Probe counts of the search-quality curve.
 NPROBE_CURVE = [1, 2, 4, 8, 16, 32]
@@ -128,7 +129,7 @@ def fetch_postings(spark: SparkSession, data_dir: str, postings_dir: str | None
     """
     c = Collection(spark, data_dir)
     probes = ivf.probe_cells(c.valid_queries, c.centroids, c.n_valid, c.n_cells, None, c.dim, c.budget)
-    probes = probes.select("query_id", "cell_id").checkpoint(eager=True)
+    probes = materialize(probes.select("query_id", "cell_id"))
     path = postings_dir or c.scratch("postings")
     if postings_dir is None:
         c.postings.select("cell_id", "vec_id", "code").write.partitionBy("cell_id").parquet(path)

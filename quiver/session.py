@@ -20,6 +20,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -52,3 +53,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """
     root = checkpoint_root(spark)
     return root.rstrip("/") + f"/quiver/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """``df`` written to the checkpoint folder and read back, its lineage cut.
+
+    Used where a result is read more than once or an iteration would
+    otherwise grow its plan; survives lost executors, unlike a local
+    checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
