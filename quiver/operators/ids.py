@@ -38,3 +38,23 @@ def seeded_fraction(seed: int, *cols) -> F.Column:
     """A uniform number in [0, 1) from a hash of ``seed`` and ``cols``, the same on any partitioning."""
     h = F.xxhash64(F.lit(int(seed)), *cols)
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_FRACTION)
+
+
+def running_total(df: DataFrame, order: list[str], weight: str, out: str = "offset") -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over every row before this one in ``order``.
+
+    An exclusive prefix sum without a window over the whole table: rows are
+    range-partitioned on ``order`` and materialised, each partition's total
+    is found, partition offsets are summed over the (few) partitions, and
+    each row adds the running sum inside its own partition.  ``order``
+    should be unique.
+    """
+    n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = materialize(df.repartitionByRange(n_parts, *order).withColumn("__pid", F.spark_partition_id()))
+    totals = ranged.groupBy("__pid").agg(F.sum(weight).alias("__tot"))
+    w_all = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", F.coalesce(F.sum("__tot").over(w_all), F.lit(0)).alias("__off"))
+    w_in = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(offsets), "__pid")
+            .withColumn(out, (F.col("__off") + F.coalesce(F.sum(weight).over(w_in), F.lit(0))).cast("long"))
+            .drop("__pid", "__off"))

@@ -113,6 +113,20 @@ class Collection:
         return exact_topk(queries, self.valid, highest_id_ties=highest_id_ties, dim=self.dim,
                           budget_bytes=self.budget)
 
+    def with_appended(self, rows: DataFrame | None, posts: DataFrame | None) -> "Collection":
+        """This collection enlarged by appended rows and their postings (see :mod:`quiver.sources.store`)."""
+        import copy
+
+        c = copy.copy(self)
+        c.__dict__ = {k: v for k, v in self.__dict__.items() if k not in ("n_valid",)}
+        if rows is not None:
+            extra = rows.select("vec_id", "embedding", V.l2_norm("embedding").alias("norm"), "batch_id")
+            c.__dict__["valid"] = self.valid.unionByName(extra)
+        if posts is not None:
+            cols = self.postings.columns
+            c.__dict__["postings"] = self.postings.unionByName(posts.select(*cols))
+        return c
+
     def scratch(self, purpose: str) -> str:
         return work_dir(self.spark, purpose)
 

@@ -54,10 +54,13 @@ def codewords() -> str:
     return f"SELECT cell_id, code, codeword AS e, {norm('codeword')} AS n FROM ivf_codewords WHERE {valid('codeword')}"
 
 
-def postings_ctes() -> str:
-    """CTEs ``v``, ``cn``, ``cw``, ``cell`` and ``post`` (vec_id, cell_id, code; code may be NULL)."""
+def postings_ctes(rows_sql: str | None = None) -> str:
+    """CTEs ``v``, ``cn``, ``cw``, ``cell`` and ``post`` (vec_id, cell_id, code; code may be NULL).
+
+    ``rows_sql`` selects the ``(vec_id, e, n)`` rows to index; valid stored rows by default.
+    """
     return f"""
-v AS ({valid_rows()}),
+v AS ({rows_sql or valid_rows()}),
 cn AS ({centroids()}),
 cw AS ({codewords()}),
 asg AS (
