@@ -253,3 +253,55 @@ cn AS ({_S.centroids()}),
 {_S.probes_ctes()}
 SELECT query_id, probe_rank::INTEGER AS probe_rank, cell_id, score FROM probes
 """
+
+
+def _self_queries(rows: DataFrame, k: int) -> DataFrame:
+    """Stored rows as queries for ``k`` results: ``(query_id, query, qnorm, top_k)``, query_id = vec_id."""
+    return rows.select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("query"),
+                       V.l2_norm("embedding").alias("qnorm"), F.lit(int(k)).alias("top_k"))
+
+
+def sampled_recall_estimate(spark: SparkSession, data_dir: str, k: int = 10, q: int = 1000,
+                            seed: int = 42) -> DataFrame:
+    """Collection-wide precision at ``k`` of approximate search, estimated from a seeded sample.
+
+    Draws ``q`` valid stored rows without replacement (all of them when fewer)
+    as queries and averages their precision against exact search: one row
+    ``(sampled, est_precision)``.  The draw is a bounded top-``q`` by a seeded
+    hash, the same under any partitioning.
+    """
+    from quiver.plans.collection import draw_without_replacement
+
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    c = Collection(spark, data_dir)
+    sample = materialize(_self_queries(draw_without_replacement(c.valid, q, seed), k))
+    prec = _precision(c.exact(sample), c.ann(sample), sample)
+    return prec.agg(F.count(F.lit(1)).alias("sampled"), F.avg("precision").alias("est_precision"))
+
+
+def self_query_benchmark(spark: SparkSession, data_dir: str, q: int = 10, k: int = 5, seed: int = 42) -> DataFrame:
+    """Stored rows drawn with replacement, searched approximately, with mean raw dot score and repeat check.
+
+    Returns ``(query_id, source_vec_id, n_results, mean_dot, has_repeats)``;
+    raises ``RuntimeError`` when a search returned some id twice.
+    """
+    from quiver.operators.pairs import pair_dot
+    from quiver.plans.collection import draw_with_replacement
+
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    c = Collection(spark, data_dir)
+    draws = materialize(draw_with_replacement(c.valid, q, seed))
+    queries = draws.select("query_id", "query", V.l2_norm("query").alias("qnorm"), F.lit(int(k)).alias("top_k"))
+    res = c.ann(queries).join(c.valid.select("vec_id", "embedding"), "vec_id").join(
+        queries.select("query_id", "query"), "query_id")
+    dots = pair_dot(res, "query", "embedding", keep=["query_id", "vec_id"])
+    per_q = dots.groupBy("query_id").agg(F.count(F.lit(1)).alias("__n"), F.countDistinct("vec_id").alias("__d"),
+                                         F.avg("dot").alias("mean_dot"))
+    out = materialize(draws.join(per_q, "query_id", "left").select(
+        "query_id", "source_vec_id", F.coalesce("__n", F.lit(0)).cast("int").alias("n_results"), "mean_dot",
+        (F.coalesce("__n", F.lit(0)) != F.coalesce("__d", F.lit(0))).alias("has_repeats")))
+    if out.where("has_repeats").limit(1).count():
+        raise RuntimeError("approximate search returned a repeated id")
+    return out
