@@ -309,3 +309,42 @@ SCAN_COLLECTION_SQL = """
 SELECT vec_id, batch_id, embedding, len(embedding)::INTEGER AS n_elements FROM vec_rows
 """
 
+
+SIZE_TIER_DEFAULTS_SQL = f"""
+WITH nv AS (SELECT count(*) AS n FROM vec_rows WHERE {S.valid('embedding')}),
+c AS (
+  SELECT n, CASE WHEN n = 0 THEN 0 ELSE least(n, greatest(1,
+           CASE WHEN n <= 1000000 THEN floor(sqrt(n)) WHEN n <= 10000000 THEN floor(sqrt(n / 6.0))
+                ELSE floor(floor(sqrt(n / 2.0)) / 3) END)) END AS cells FROM nv
+),
+ks AS (SELECT unnest([1, 5, 10, 50]) AS k),
+m AS (SELECT c.*, CASE WHEN cells > 0 THEN floor(n / cells) END AS mean_n FROM c)
+SELECT k::INTEGER AS k, n::BIGINT AS n_rows, cells::INTEGER AS cells,
+       least(cells, greatest(5, k * CASE WHEN n <= 1000000 THEN 10 ELSE 7 END))::INTEGER AS n_probe,
+       (20 * k)::INTEGER AS shortlist,
+       CASE WHEN cells > 0 THEN least(mean_n, greatest(1,
+           CASE WHEN n <= 1000000 THEN floor(4 * sqrt(mean_n)) WHEN n <= 10000000 THEN floor(sqrt(mean_n))
+                ELSE floor(sqrt(floor(mean_n / 3))) END)) END::INTEGER AS codewords_mean_cell
+FROM ks, m
+"""
+
+COLLECTION_PROFILE_SQL = f"""
+WITH r AS (SELECT vec_id, batch_id, embedding, {_REASON} AS reason FROM vec_rows),
+dup AS (
+  SELECT coalesce(sum(c - 1), 0) AS n_duplicate FROM (
+    SELECT count(*) AS c FROM r WHERE reason IS NULL OR reason = 'out_of_range'
+    GROUP BY list_transform(embedding, lambda x: x + 0.0::FLOAT))
+),
+top AS (SELECT max(c) AS top FROM (SELECT count(*) AS c FROM r GROUP BY batch_id))
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE reason = 'null') AS n_null,
+       count(*) FILTER (WHERE reason = 'wrong_length') AS n_wrong_length,
+       count(*) FILTER (WHERE reason = 'non_finite') AS n_non_finite,
+       count(*) FILTER (WHERE reason = 'zero') AS n_zero,
+       count(*) FILTER (WHERE reason = 'out_of_range') AS n_out_of_range,
+       count(*) FILTER (WHERE reason IS NULL OR reason = 'out_of_range') AS n_valid,
+       any_value(dup.n_duplicate)::BIGINT AS n_duplicate,
+       count(DISTINCT batch_id) AS n_batches,
+       any_value(top.top) / count(*)::DOUBLE AS top_batch_share
+FROM r, dup, top
+"""

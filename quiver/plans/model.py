@@ -251,3 +251,34 @@ SELECT c.cell_id,
        coalesce(b.n > 0 AND b.d = b.n AND b.lo = 0 AND b.hi = b.n - 1 AND b.ok, false) AS codebook_ok
 FROM ivf_centroids c LEFT JOIN b USING (cell_id)
 """
+
+CLUSTERING_COST_SQL = f"""
+WITH {S.postings_ctes()}
+SELECT cell.cell_id, count(*) AS members, sum({S.sqdist('v.e', 'cn.e')}) AS cost
+FROM cell JOIN v USING (vec_id) JOIN cn USING (cell_id) GROUP BY cell.cell_id
+"""
+
+INSERT_CELL_SHIFT_SQL = f"""
+WITH feed AS (SELECT DISTINCT ON (batch_id, seq) * FROM vec_inserts ORDER BY batch_id, seq),
+cn AS ({S.centroids()}),
+rows_all AS (
+  SELECT 's' AS side, embedding AS e FROM vec_rows WHERE {S.valid('embedding')}
+  UNION ALL SELECT 'i' AS side, embedding AS e FROM feed WHERE {S.valid('embedding')}
+),
+x AS (SELECT row_number() OVER () AS rid, side, e, {S.norm('e')} AS n FROM rows_all),
+a AS (
+  SELECT x.rid, x.side, cn.cell_id,
+         row_number() OVER (PARTITION BY x.rid ORDER BY {S.cos('x.e', 'x.n', 'cn.e', 'cn.n')} DESC, cn.cell_id) AS r
+  FROM x, cn
+),
+m AS (SELECT cell_id, count(*) FILTER (WHERE side = 's') AS stored, count(*) FILTER (WHERE side = 'i') AS inserted
+      FROM a WHERE r = 1 GROUP BY cell_id),
+j AS (SELECT c.cell_id, coalesce(m.stored, 0) AS stored, coalesce(m.inserted, 0) AS inserted
+      FROM ivf_centroids c LEFT JOIN m USING (cell_id)),
+t AS (SELECT sum(stored) AS ts, sum(inserted) AS ti FROM j)
+SELECT cell_id, stored, inserted,
+       CASE WHEN ts > 0 THEN stored / ts::DOUBLE ELSE 0.0 END AS stored_share,
+       CASE WHEN ti > 0 THEN inserted / ti::DOUBLE ELSE 0.0 END AS inserted_share,
+       CASE WHEN ti > 0 THEN inserted / ti::DOUBLE ELSE 0.0 END - CASE WHEN ts > 0 THEN stored / ts::DOUBLE ELSE 0.0 END AS shift
+FROM j, t
+"""

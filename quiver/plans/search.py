@@ -305,3 +305,107 @@ def self_query_benchmark(spark: SparkSession, data_dir: str, q: int = 10, k: int
     if out.where("has_repeats").limit(1).count():
         raise RuntimeError("approximate search returned a repeated id")
     return out
+
+FLAGSHIP_NEAREST_FIVE_SQL = f"""
+WITH q AS (SELECT embedding AS e, {_S.norm('embedding')} AS n, len(embedding) AS d FROM embeddings WHERE vec_id = 0),
+v AS (
+  SELECT vec_id, embedding AS e, {_S.norm('embedding')} AS n FROM embeddings, q
+  WHERE embedding IS NOT NULL AND len(embedding) = q.d AND {_S.finite('embedding')} AND {_S.sumsq('embedding')} > 0
+),
+s AS (SELECT v.vec_id, {_S.cos('q.e', 'q.n', 'v.e', 'v.n')} AS score FROM v, q),
+r AS (SELECT *, row_number() OVER (ORDER BY score DESC, vec_id) AS rank FROM s)
+SELECT rank::INTEGER AS rank, vec_id, score FROM r WHERE rank <= 5
+"""
+
+EXACT_TOPK_SINGLE_SQL = f"""
+WITH v AS ({_S.valid_rows()}),
+q AS ({_S.first_query()}),
+{_S.exact_ctes()}
+SELECT rank::INTEGER AS rank, vec_id, score FROM ex
+"""
+
+ANN_TOPK_SINGLE_SQL = f"""
+WITH {_S.postings_ctes()},
+{_S.probes_ctes(_S.first_query())},
+{_S.ann_ctes()}
+SELECT rank::INTEGER AS rank, vec_id, score FROM ann
+"""
+
+FETCH_POSTINGS_SQL = f"""
+WITH {_S.postings_ctes()},
+{_S.probes_ctes()}
+SELECT probes.query_id, post.cell_id, post.vec_id, post.code FROM probes JOIN post USING (cell_id)
+"""
+
+SHORTLIST_CANDIDATES_SQL = f"""
+WITH {_S.postings_ctes()},
+{_S.probes_ctes()},
+{_S.ann_ctes()}
+SELECT sl.query_id, sl.cell_id, sl.pos::INTEGER AS pos, sl.vec_id, sl.approx_score
+FROM sl JOIN q USING (query_id) WHERE sl.pos <= 20 * q.top_k
+"""
+
+SCORE_REGRET_SQL = f"""
+WITH {_S.both_ctes()},
+es AS (SELECT query_id, avg(score) AS exact_mean, count(*) AS n FROM ex GROUP BY query_id),
+an AS (SELECT query_id, avg(score) AS ann_mean FROM ann GROUP BY query_id),
+kq AS (SELECT es.*, least(q.top_k, es.n) AS r FROM es JOIN q USING (query_id))
+SELECT kq.query_id, kq.exact_mean, an.ann_mean, kq.exact_mean - an.ann_mean AS regret,
+       e.score - a.score AS kth_gap
+FROM kq LEFT JOIN an USING (query_id)
+LEFT JOIN ex e ON e.query_id = kq.query_id AND e.rank = kq.r
+LEFT JOIN ann a ON a.query_id = kq.query_id AND a.rank = kq.r
+"""
+
+COMPARE_RETRIEVAL_SQL = f"""
+WITH {_S.both_ctes()},
+eq AS (SELECT DISTINCT query_id FROM ex),
+na AS (SELECT query_id, count(*) AS n_ann FROM ann GROUP BY query_id),
+nc AS (SELECT a.query_id, count(DISTINCT a.vec_id) AS n_common FROM ann a JOIN ex e USING (query_id, vec_id)
+       GROUP BY a.query_id)
+SELECT eq.query_id, q.top_k, coalesce(na.n_ann, 0)::INTEGER AS n_ann, coalesce(nc.n_common, 0)::INTEGER AS n_common,
+       coalesce(nc.n_common, 0) / q.top_k::DOUBLE AS precision
+FROM eq JOIN q USING (query_id) LEFT JOIN na USING (query_id) LEFT JOIN nc USING (query_id)
+"""
+
+COMPARE_RESULTS_SQL = f"""
+WITH {_S.both_ctes()}
+SELECT coalesce(a.query_id, e.query_id) AS query_id, coalesce(a.vec_id, e.vec_id) AS vec_id,
+       a.rank::INTEGER AS ann_rank, e.rank::INTEGER AS exact_rank, coalesce(a.score, e.score) AS score,
+       a.rank IS NOT NULL AND e.rank IS NOT NULL AS in_both
+FROM ann a FULL OUTER JOIN ex e ON a.query_id = e.query_id AND a.vec_id = e.vec_id
+"""
+
+PRECISION_BY_NPROBE_SQL = f"""
+WITH {_S.postings_ctes()},
+curve AS (SELECT unnest({NPROBE_CURVE}) AS np),
+{_S.probes_ctes()},
+pr2 AS (
+  SELECT curve.np, pr.query_id, pr.cell_id FROM pr, curve, nl WHERE pr.probe_rank <= least(curve.np, nl.nl)
+),
+sc AS (
+  SELECT pr2.np, pr2.query_id, post.cell_id, post.vec_id, {_S.cos('q.e', 'q.n', 'cw.e', 'cw.n')} AS approx_score
+  FROM pr2 JOIN post USING (cell_id) JOIN cw USING (cell_id, code) JOIN q USING (query_id)
+),
+sl AS (
+  SELECT sc.*, row_number() OVER (PARTITION BY np, query_id, cell_id ORDER BY approx_score DESC, vec_id) AS pos
+  FROM sc
+),
+cand AS (
+  SELECT sl.np, sl.query_id, q.top_k, sl.vec_id, {_S.cos('q.e', 'q.n', 'v.e', 'v.n')} AS score
+  FROM sl JOIN q USING (query_id) JOIN v USING (vec_id) WHERE sl.pos <= 20 * q.top_k
+),
+annr AS (SELECT cand.*, row_number() OVER (PARTITION BY np, query_id ORDER BY score DESC, vec_id) AS rank FROM cand),
+ann AS (SELECT np, query_id, vec_id FROM annr WHERE rank <= top_k),
+{_S.exact_ctes()},
+per_q AS (
+  SELECT curve.np, eq.query_id, q.top_k,
+         (SELECT count(*) FROM ann WHERE ann.np = curve.np AND ann.query_id = eq.query_id) AS n_ann,
+         (SELECT count(DISTINCT ann.vec_id) FROM ann JOIN ex ON ann.query_id = ex.query_id AND ann.vec_id = ex.vec_id
+          WHERE ann.np = curve.np AND ann.query_id = eq.query_id) AS n_common
+  FROM (SELECT DISTINCT query_id FROM ex) eq JOIN q USING (query_id), curve
+)
+SELECT np::INTEGER AS n_probe, count(*) AS queries, avg(n_common / top_k::DOUBLE) AS mean_precision,
+       avg(n_ann)::DOUBLE AS mean_returned
+FROM per_q GROUP BY np
+"""

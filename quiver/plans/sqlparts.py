@@ -80,14 +80,19 @@ post AS (
 )"""
 
 
-def probes_ctes() -> str:
-    """CTEs ``q`` (with n_probe) and ``probes`` (query_id, probe_rank, cell_id, score); needs ``v``, ``cn``."""
+def probes_ctes(queries_sql: str | None = None, n_probe_sql: str | None = None) -> str:
+    """CTEs ``q`` (with n_probe) and ``probes`` (query_id, probe_rank, cell_id, score); needs ``v``, ``cn``.
+
+    ``queries_sql`` selects ``(query_id, top_k, e, n)``; answerable stored queries by default.
+    ``n_probe_sql`` overrides the default probe count expression.
+    """
+    npe = n_probe_sql or "least(nl.nl, greatest(5, q0.top_k * CASE WHEN nv.nv <= 1000000 THEN 10 ELSE 7 END))"
     return f"""
 nv AS (SELECT count(*) AS nv FROM v),
 nl AS (SELECT count(*) AS nl FROM ivf_centroids),
 q AS (
-  SELECT q0.*, least(nl.nl, greatest(5, q0.top_k * CASE WHEN nv.nv <= 1000000 THEN 10 ELSE 7 END)) AS n_probe
-  FROM ({valid_queries()}) q0, nv, nl
+  SELECT q0.*, {npe} AS n_probe
+  FROM ({queries_sql or valid_queries()}) q0, nv, nl
 ),
 pr AS (
   SELECT q.query_id, cn.cell_id, {cos('q.e', 'q.n', 'cn.e', 'cn.n')} AS score,
@@ -125,3 +130,21 @@ exs AS (
 ),
 exr AS (SELECT exs.*, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM exs),
 ex AS (SELECT query_id, rank, vec_id, score FROM exr WHERE rank <= top_k)"""
+
+
+def sqdist(a: str, b: str) -> str:
+    return (f"list_reduce(list_transform(list_zip({a}, {b}), lambda p: (p[1]::DOUBLE - p[2]::DOUBLE) * "
+            f"(p[1]::DOUBLE - p[2]::DOUBLE)), lambda s, t: s + t)")
+
+
+def first_query() -> str:
+    """The first answerable stored query (lowest query_id) as query 0 with k = 5: ``(query_id, top_k, e, n)``."""
+    return f"SELECT 0::BIGINT AS query_id, 5 AS top_k, e, n FROM ({valid_queries()}) ORDER BY query_id LIMIT 1"
+
+
+def both_ctes() -> str:
+    """CTEs ``ann`` and ``ex`` over the answerable stored queries (plus the postings and probe CTEs)."""
+    return f"""{postings_ctes()},
+{probes_ctes()},
+{ann_ctes()},
+{exact_ctes()}"""
