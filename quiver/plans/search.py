@@ -67,9 +67,9 @@ def _check_single(query, k: int, dim: int):
 
 
 def _single_queries(c: Collection, query, k: int) -> DataFrame:
-    """One query row: the given vector, or by default the first valid stored query."""
+    """One query row: the given vector, or by default the first valid stored query (by id, then vector)."""
     if query is None:
-        first = c.valid_queries.orderBy("query_id").limit(1)
+        first = c.valid_queries.orderBy("query_id", "query").limit(1)
         return first.select(F.lit(0).cast("long").alias("query_id"), "query", "qnorm",
                             F.lit(int(k)).alias("top_k"))
     vals = _check_single(query, k, c.dim)

@@ -139,7 +139,8 @@ def sqdist(a: str, b: str) -> str:
 
 def first_query() -> str:
     """The first answerable stored query (lowest query_id) as query 0 with k = 5: ``(query_id, top_k, e, n)``."""
-    return f"SELECT 0::BIGINT AS query_id, 5 AS top_k, e, n FROM ({valid_queries()}) ORDER BY query_id LIMIT 1"
+    first = f"SELECT * FROM ({valid_queries()}) ORDER BY query_id, e LIMIT 1"
+    return f"SELECT 0::BIGINT AS query_id, 5 AS top_k, e, n FROM ({first})"
 
 
 def both_ctes() -> str:
