@@ -201,16 +201,21 @@ def sample_queries(spark: SparkSession, data_dir: str, q: int = 10, seed: int =
 
 
 def draw_with_replacement(valid: DataFrame, q: int, seed: int) -> DataFrame:
+    """``q`` draws, uniform with replacement, from the valid rows: ``(query_id, source_vec_id, query)``.
+
+    Only ids are numbered (densely, in vec_id order); the drawn rows' vectors
+    are fetched afterwards, so the numbering never carries the vectors.
+    """
     spark = valid.sparkSession
-    indexed = dense_index(valid.select("vec_id", "embedding"), ["vec_id"], out="__pos")
+    indexed = dense_index(valid.select("vec_id"), ["vec_id"], out="__pos")
     n = indexed.count()
     if n == 0 or q <= 0:
         return spark.createDataFrame([], "query_id bigint, source_vec_id bigint, query array<double>")
     draws = (spark.range(int(q)).withColumnRenamed("id", "query_id")
              .withColumn("__pos", F.floor(seeded_fraction(seed, F.col("query_id")) * F.lit(n)).cast("long")))
-    return (draws.join(indexed, "__pos")
-            .select("query_id", F.col("vec_id").alias("source_vec_id"),
-                    F.col("embedding").cast("array<double>").alias("query")))
+    picked = draws.join(indexed, "__pos").select("query_id", F.col("vec_id").alias("source_vec_id"))
+    vecs = valid.select(F.col("vec_id").alias("source_vec_id"), F.col("embedding").cast("array<double>").alias("query"))
+    return picked.join(vecs, "source_vec_id").select("query_id", "source_vec_id", "query")
 
 
 def draw_without_replacement(valid: DataFrame, q: int, seed: int) -> DataFrame:
