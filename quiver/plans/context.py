@@ -14,6 +14,10 @@ from quiver.session import materialize, work_dir
 from quiver.sources.tables import read_table, spread
 
 
+# Columns of a posting: the row, its cell and code with their cosines, and the vector for reranking.
+POSTING_COLUMNS = ["vec_id", "cell_id", "cell_score", "code", "code_score", "embedding", "norm"]
+
+
 class Collection:
     """The collection, its query set, its search log and its stored index in one folder.
 
@@ -24,11 +28,12 @@ class Collection:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, dim: int = V.DIM,
-                 budget_bytes: int = BROADCAST_BUDGET):
+                 budget_bytes: int = BROADCAST_BUDGET, postings_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.dim = dim
         self.budget = budget_bytes
+        self.postings_dir = postings_dir
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -72,9 +77,25 @@ class Collection:
 
     @cached_property
     def postings(self) -> DataFrame:
-        """Postings of every valid row under the stored model, with vectors."""
+        """Postings of every valid row under the stored model, with vectors.
+
+        Read from ``postings_dir`` when the collection was indexed once and
+        stored (see :meth:`store_postings`); a search then reads only the
+        partitions of the cells it probes.  Otherwise derived from the rows
+        and the stored model, and checkpointed because a search reads them
+        twice.
+        """
+        if self.postings_dir:
+            return self.spark.read.parquet(self.postings_dir).select(*POSTING_COLUMNS)
+        p = ivf.postings(spread(self.vec_rows), self.centroids, self.codewords, self.dim, self.budget)
+        return checkpointed(p.select(*POSTING_COLUMNS))
+
+    def store_postings(self, path: str, overwrite: bool = False) -> "Collection":
+        """Write this collection's postings partitioned by cell; returns a collection that reads them."""
         p = ivf.postings(spread(self.vec_rows), self.centroids, self.codewords, self.dim, self.budget)
-        return checkpointed(p)
+        mode = "overwrite" if overwrite else "errorifexists"
+        p.select(*POSTING_COLUMNS).write.mode(mode).partitionBy("cell_id").parquet(path)
+        return Collection(self.spark, self.data_dir, self.dim, self.budget, postings_dir=path)
 
     def ann(self, queries: DataFrame, n_probe: int | None = None, shortlist: int | None = None,
             executor: str = "auto") -> DataFrame:

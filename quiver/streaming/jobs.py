@@ -95,11 +95,19 @@ def stream_ann_queries(spark: SparkSession, data_dir: str, output: str | None =
     """Answer ``query_vecs`` as they arrive with approximate search; append to a results table.
 
     A query id already answered by an earlier batch is not answered again.
+    The collection's postings are written once to ``output/postings``,
+    partitioned by cell, and reused by every batch and every restart.
     Returns the results table: ``(query_id, rank, vec_id, score)``.
     """
     c = Collection(spark, data_dir)
     out = (output or c.scratch("stream-ann")).rstrip("/")
     results = f"{out}/results"
+    # Index the collection once; every micro-batch then reads only the cells it probes.
+    stored = f"{out}/postings"
+    if read_if_exists(spark, stored) is None:
+        c = c.store_postings(stored, overwrite=True)
+    else:
+        c = Collection(spark, data_dir, postings_dir=stored)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         q = ivf.valid_queries(batch.dropDuplicates(["query_id"]), c.dim)

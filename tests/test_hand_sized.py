@@ -66,3 +66,17 @@ def test_exact_matches_full_probe(spark, model):
 
 def test_zero_vector_is_not_indexed(model):
     assert model[3].where("vec_id = 6").count() == 0
+
+
+def test_stored_postings_are_pruned_and_equal(spark, sf001, tmp_path, capsys):
+    from quiver.plans.context import Collection
+
+    derived = Collection(spark, sf001)
+    stored = derived.store_postings(str(tmp_path / "postings"))
+    q = derived.valid_queries
+    a = stored.ann(q, n_probe=3, executor="rows")
+    b = derived.ann(q, n_probe=3, executor="rows")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    capsys.readouterr()
+    a.explain("formatted")
+    assert "dynamicpruningexpression" in capsys.readouterr().out
