@@ -28,6 +28,7 @@ from quiver.functions.scoring import fold_cosine, fold_norms, list_matrix
 from quiver.functions.vector import DIM
 from quiver.operators import ivf
 from quiver.operators.nearest import BROADCAST_BUDGET
+from quiver.session import materialize
 
 ROWS_PER_PIECE = 100_000
 _CHUNK = 4_000_000
@@ -63,8 +64,11 @@ def _cell_kernel(dim: int):
         p_code = posts.column("__code").to_numpy()[order]
         p_mat = list_matrix(posts.column("__v"), dim)[order]
         p_norm = posts.column("__n").to_numpy()[order]
-        code_pos = {int(c): i for i, c in enumerate(w_ids)}
-        p_widx = np.array([code_pos.get(int(c), -1) for c in p_code], dtype=np.int64)
+        w_order = np.argsort(w_ids, kind="stable")
+        w_sorted = w_ids[w_order]
+        at = np.minimum(np.searchsorted(w_sorted, p_code), len(w_sorted) - 1)
+        hit = w_sorted[at] == p_code
+        p_widx = np.where(hit, w_order[at], -1)
         keep = p_widx >= 0
         p_ids, p_widx, p_mat, p_norm = p_ids[keep], p_widx[keep], p_mat[keep], p_norm[keep]
         n_p = len(p_ids)
@@ -130,7 +134,8 @@ def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame,
     Output: ``(query_id, cell_id, probe_rank, vec_id, approx_score, score,
     top_k)``; every row of a query's true top ``k`` is among them.
     """
-    probes = ivf.probe_cells(queries, centroids, n_valid, n_cells, n_probe, dim, budget_bytes)
+    # The probes feed three joins below; computing them once keeps the centroid scoring to one pass.
+    probes = materialize(ivf.probe_cells(queries, centroids, n_valid, n_cells, n_probe, dim, budget_bytes))
     probed = probes.select("cell_id").distinct()
     coded = posts.where(F.col("code").isNotNull()).join(F.broadcast(probed), "cell_id", "left_semi")
     sizes = coded.groupBy("cell_id").agg(F.count(F.lit(1)).alias("__n"))
