@@ -32,6 +32,8 @@ from quiver.session import materialize
 
 ROWS_PER_PIECE = 100_000
 _CHUNK = 4_000_000
+# Slack between a BLAS cosine and the exactly folded one.
+_EPS = 1e-9
 
 _OUT = T.StructType([
     T.StructField("query_id", T.LongType()), T.StructField("cell_id", T.IntegerType()),
@@ -96,6 +98,16 @@ def _cell_kernel(dim: int):
             cols = top.ravel()
             within = np.tile(np.arange(smax), e - s) < lim[rows]
             rows, cols = rows[within], cols[within]
+            if pieces == 1:
+                # Only the best k per query leave the task: rank by one BLAS product, then fold
+                # exactly just the candidates within _EPS of each query's k-th score.
+                blas = ((q_mat[s:e] @ p_mat.T) / (q_norm[s:e, None] * p_norm[None, :]))[rows, cols]
+                grid = np.full((e - s, smax), -np.inf)
+                grid[rows, np.arange(len(rows)) - np.repeat(np.r_[0, np.cumsum(lim)[:-1]], lim)] = blas
+                kk = np.minimum(q_k[s:e], lim)
+                kth = -np.sort(-grid, axis=1)[np.arange(e - s), np.maximum(kk, 1) - 1]
+                near = blas >= kth[rows] - _EPS
+                rows, cols = rows[near], cols[near]
             gq = rows + s
             true = fold_cosine(q_mat[gq], p_mat[cols], q_norm[gq], p_norm[cols])
             appr = a[rows, cols]
@@ -128,7 +140,7 @@ def _cell_kernel(dim: int):
 def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame, codewords: DataFrame,
                     n_valid: int, n_cells: int, n_probe: int | None = None, shortlist: int | None = None,
                     dim: int = DIM, budget_bytes: int = BROADCAST_BUDGET,
-                    rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+                    rows_per_piece: int = ROWS_PER_PIECE, tasks_per_core: int = 4) -> DataFrame:
     """Reranked candidates per query and probed cell, computed inside per-cell tasks.
 
     Output: ``(query_id, cell_id, probe_rank, vec_id, approx_score, score,
@@ -157,6 +169,11 @@ def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame,
                       F.col("code").alias("__code"), F.col("codeword").alias("__v"),
                       F.lit(None).cast("double").alias("__n")))
     right = p_side.unionByName(w_side)
+    # The co-group is compute-heavy per byte, so it gets an explicit task count that adaptive
+    # execution will not coalesce away: several tasks per core, enough for every (cell, piece).
+    n_tasks = tasks_per_core * queries.sparkSession.sparkContext.defaultParallelism
+    left = left.repartition(n_tasks, "cell_id", "__piece")
+    right = right.repartition(n_tasks, "cell_id", "__piece")
     cand = (left.groupBy("cell_id", "__piece").cogroup(right.groupBy("cell_id", "__piece"))
             .applyInArrow(_cell_kernel(dim), _OUT))
     w = Window.partitionBy("query_id", "cell_id").orderBy(F.col("approx_score").desc(), F.col("vec_id").asc())
