@@ -6,12 +6,10 @@ import glob
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
 from quiver.plans import ingest, search, searchlog
-from quiver.plans.context import Collection
 from quiver.streaming import jobs
 
 STATIC = ["vec_rows", "query_vecs", "search_log", "vec_inserts", "ivf_centroids", "ivf_codewords"]
