@@ -157,9 +157,19 @@ def shortlist_candidates(probes: DataFrame, queries: DataFrame, posts: DataFrame
     upto = F.sum("__n").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     peers = F.sum("__n").over(w.rangeBetween(Window.currentRow, Window.currentRow))
     chosen = (scored.withColumn("__before", upto - peers).where(F.col("__before") < F.col("__limit"))
-              .select("query_id", "cell_id", "probe_rank", "code", "approx_score", "__limit"))
+              .select("query_id", "cell_id", "probe_rank", "code", "approx_score", "__limit", "__before"))
     cols = ["cell_id", "code", "vec_id"] + (["embedding", "norm"] if with_vectors else [])
-    cand = chosen.join(coded.select(*cols), ["cell_id", "code"])
+    # All rows of a code tie on approx_score, so a code can only ever give its lowest-id
+    # (limit - before) rows.  Keeping each code's first `need` rows is a row_number filter with a
+    # literal, which Spark applies partially before the shuffle: a hot code never reaches one task whole.
+    if shortlist is None:
+        need = 20 * int(queries.agg(F.max("top_k")).first()[0] or 0)
+    else:
+        need = int(shortlist)
+    wc = Window.partitionBy("cell_id", "code").orderBy("vec_id")
+    firsts = coded.select(*cols).withColumn("__rin", F.row_number().over(wc)).where(F.col("__rin") <= need)
+    cand = (chosen.join(firsts, ["cell_id", "code"])
+            .where(F.col("__rin") <= F.col("__limit") - F.col("__before")))
     w2 = Window.partitionBy("query_id", "cell_id").orderBy(F.col("approx_score").desc(), F.col("vec_id").asc())
     out = cand.withColumn("pos", F.row_number().over(w2)).where(F.col("pos") <= F.col("__limit"))
     sel = (["query_id", "cell_id", "probe_rank", "pos", "vec_id", "approx_score"]

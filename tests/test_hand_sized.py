@@ -80,3 +80,18 @@ def test_stored_postings_are_pruned_and_equal(spark, sf001, tmp_path, capsys):
     capsys.readouterr()
     a.explain("formatted")
     assert "dynamicpruningexpression" in capsys.readouterr().out
+
+
+def test_hot_code_gives_lowest_ids(spark):
+    """Sixty rows share one code; a shortlist of 3 must be exactly its three lowest ids."""
+    rows = [(i, [1.0, 0.01 * (i % 7)]) for i in range(60)] + [(100, [0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(5)
+    centroids = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "cell_id int, centroid array<double>")
+    centroids = centroids.withColumn("norm", V.l2_norm("centroid"))
+    codewords = spark.createDataFrame([(0, 0, [1.0, 0.0]), (1, 0, [0.0, 1.0])],
+                                      "cell_id int, code int, codeword array<float>")
+    posts = ivf.postings(vectors, centroids, codewords, dim=2)
+    q = _query(spark, [1.0, 0.2], 1)
+    probes = ivf.probe_cells(q, centroids, n_valid=61, n_cells=2, n_probe=1, dim=2)
+    got = ivf.shortlist_candidates(probes, q, posts, codewords, shortlist=3, dim=2).orderBy("pos").collect()
+    assert [(r["cell_id"], r["pos"], r["vec_id"]) for r in got] == [(0, 1, 0), (0, 2, 1), (0, 3, 2)]
