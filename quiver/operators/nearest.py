@@ -167,10 +167,12 @@ def _blocked(points, centers, n_centers, vec, center_id, center_vec, keep, k, k_
     """Centres beyond the budget: one broadcast pass per block, then the best ``k`` per row."""
     n_blocks = math.ceil(n_centers * dim * 8 / budget_bytes)
     blk = F.pmod(F.xxhash64(F.col(center_id)), F.lit(n_blocks))
+    # Each block pass carries the per-row k along, for the final cut across blocks.
+    carry = keep + [k_col] if k_col and k_col not in keep else keep
     parts = []
     for b in range(n_blocks):
         part = centers.where(blk == b)
-        parts.append(_broadcast_pass(points, part, vec, center_id, center_vec, keep, k, k_col, metric,
+        parts.append(_broadcast_pass(points, part, vec, center_id, center_vec, carry, k, k_col, metric,
                                      None, score, "__blk_rank", False, dim, center_type))
     allp = parts[0]
     for p in parts[1:]:
@@ -179,6 +181,8 @@ def _blocked(points, centers, n_centers, vec, center_id, center_vec, keep, k, k_
     w = Window.partitionBy(*keep).orderBy(order, F.col(center_id).asc())
     limit = F.col(k_col) if k_col else F.lit(k)
     out = allp.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= limit).drop("__blk_rank")
+    if carry is not keep:
+        out = out.drop(k_col)
     if rank:
         return out.withColumnRenamed("__rk", rank)
     return out.drop("__rk")
@@ -206,33 +210,36 @@ def _cogrouped(points, centers, vec, center_id, center_vec, keep, k, k_col, metr
     if rank:
         out_fields.append(T.StructField(rank, T.IntegerType()))
     out_schema = T.StructType(out_fields)
-
-    def per_piece(pdf_pts, pdf_cts):
-        import pandas as pd
-        if len(pdf_pts) == 0:
-            return pd.DataFrame({f.name: [] for f in out_fields})
-        p = np.stack(pdf_pts[vec].to_numpy()).astype(np.float64).reshape(len(pdf_pts), dim)
-        kk = pdf_pts[k_col].to_numpy().astype(np.int64) if k_col else np.full(len(pdf_pts), k)
-        res = {c: [] for c in [f.name for f in out_fields]}
-        if len(pdf_cts) == 0:
+    center_arrow = pa.int32() if isinstance(center_type, T.IntegerType) else pa.int64()
+    names = keep + [center_id, score] + ([rank] if rank else [])
+
+    def assemble(left: pa.Table, idx: np.ndarray, ids, sc, rk, hit: bool) -> pa.Table:
+        take = pa.array(idx, pa.int64())
+        cols = [left.column(c).take(take) for c in keep]
+        n = len(idx)
+        mask = None if hit else np.ones(n, bool)
+        cols.append(pa.array(np.asarray(ids, np.int64), mask=mask).cast(center_arrow))
+        cols.append(pa.array(np.asarray(sc, np.float64), mask=mask))
+        if rank:
+            cols.append(pa.array(np.asarray(rk, np.int64), mask=mask).cast(pa.int32()))
+        return pa.Table.from_arrays(cols, names=names)
+
+    def per_piece(left: pa.Table, right: pa.Table) -> pa.Table:
+        none = np.zeros(0, np.int64)
+        if left.num_rows == 0:
+            return assemble(left, none, none, np.zeros(0), none, True)
+        if right.num_rows == 0:
             if not keep_unmatched:
-                return pd.DataFrame({f.name: [] for f in out_fields})
-            out = pdf_pts[keep].copy()
-            out[center_id] = None
-            out[score] = None
-            if rank:
-                out[rank] = None
-            return out
-        cts_sorted = pdf_cts.sort_values(center_id, kind="stable")
-        ids = cts_sorted[center_id].to_numpy()
-        mat = np.stack(cts_sorted[center_vec].to_numpy()).astype(np.float64).reshape(len(ids), dim)
+                return assemble(left, none, none, np.zeros(0), none, True)
+            n = left.num_rows
+            return assemble(left, np.arange(n), np.zeros(n, np.int64), np.zeros(n), np.zeros(n, np.int64), False)
+        ids = right.column(center_id).to_numpy()
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        mat = list_matrix(right.column(center_vec), dim)[order]
+        p = list_matrix(left.column(vec), dim)
+        kk = left.column(k_col).to_numpy().astype(np.int64) if k_col else np.full(left.num_rows, k, np.int64)
         qi, ci, sc, rk = top_matches(p, mat, ids, kk, metric)
-        out = pdf_pts[keep].iloc[qi].reset_index(drop=True)
-        out[center_id] = ids[ci]
-        out[score] = sc
-        if rank:
-            out[rank] = rk + 1
-        del res
-        return out
+        return assemble(left, qi, ids[ci], sc, rk + 1, True)
 
-    return pts.groupBy(group, "__piece").cogroup(cts.groupBy(group, "__piece")).applyInPandas(per_piece, out_schema)
+    return pts.groupBy(group, "__piece").cogroup(cts.groupBy(group, "__piece")).applyInArrow(per_piece, out_schema)
