@@ -61,3 +61,22 @@ def test_codebook_step_with_tiny_budget(spark, coll):
     a = {(r["cell_id"], r["code"]): r["codeword"] for r in wide.collect()}
     for r in narrow.collect():
         assert r["codeword"] == pytest.approx(a[(r["cell_id"], r["code"])], abs=1e-12)
+
+
+def test_cell_executor_with_split_cells(spark, sf001):
+    from quiver.operators.ivf_cells import ann_search_by_cell
+
+    c = Collection(spark, sf001)
+    q = c.valid_queries
+    cols = ["query_id", "rank", "vec_id", "score"]
+    split = ann_search_by_cell(q, c.postings, c.centroids, c.codewords, c.n_valid, c.n_cells, rows_per_piece=40)
+    assert _rows(split, cols) == _rows(c.ann(q, executor="rows"), cols)
+
+
+def test_grading_with_tiny_budget(spark, sf001):
+    from quiver.plans import searchlog
+
+    wide = searchlog.grade(Collection(spark, sf001))
+    narrow = searchlog.grade(Collection(spark, sf001, budget_bytes=4_000))
+    cols = ["log_id", "penalty", "valid_result", "n_ids"]
+    assert _rows(narrow, cols) == _rows(wide, cols)
