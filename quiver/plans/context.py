@@ -94,7 +94,7 @@ class Collection:
         """Write this collection's postings partitioned by cell; returns a collection that reads them."""
         p = ivf.postings(spread(self.vec_rows), self.centroids, self.codewords, self.dim, self.budget)
         mode = "overwrite" if overwrite else "errorifexists"
-        p.select(*POSTING_COLUMNS).write.mode(mode).partitionBy("cell_id").parquet(path)
+        p.select(*POSTING_COLUMNS).hint("rebalance", "cell_id").write.mode(mode).partitionBy("cell_id").parquet(path)
         return Collection(self.spark, self.data_dir, self.dim, self.budget, postings_dir=path)
 
     def ann(self, queries: DataFrame, n_probe: int | None = None, shortlist: int | None = None,

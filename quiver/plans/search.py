@@ -132,7 +132,7 @@ def fetch_postings(spark: SparkSession, data_dir: str, postings_dir: str | None
     probes = materialize(probes.select("query_id", "cell_id"))
     path = postings_dir or c.scratch("postings")
     if postings_dir is None:
-        c.postings.select("cell_id", "vec_id", "code").write.partitionBy("cell_id").parquet(path)
+        c.postings.select("cell_id", "vec_id", "code").hint("rebalance", "cell_id").write.partitionBy("cell_id").parquet(path)
     cells = [r["cell_id"] for r in probes.select("cell_id").distinct().collect()]
     stored = spark.read.parquet(path).where(F.col("cell_id").isin(cells))
     return probes.join(stored, "cell_id").select("query_id", "cell_id", "vec_id", "code")
