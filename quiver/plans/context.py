@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,19 +135,31 @@ class Collection:
         return exact_topk(queries, self.valid, highest_id_ties=highest_id_ties, dim=self.dim,
                           budget_bytes=self.budget)
 
-    def with_appended(self, rows: DataFrame | None, posts: DataFrame | None) -> "Collection":
-        """This collection enlarged by appended rows and their postings (see :mod:`quiver.sources.store`)."""
-        import copy
+    def replace(self, **parts) -> "Collection":
+        """A copy of this collection with some derived inputs given explicitly.
 
+        ``parts`` may name ``valid``, ``postings``, ``centroids``, ``codewords``
+        or ``n_cells``; counts that follow from a replaced input are derived
+        again.  Used to search an enlarged collection or a freshly built model.
+        """
+        allowed = {"valid", "postings", "centroids", "codewords", "n_cells"}
+        unknown = set(parts) - allowed
+        if unknown:
+            raise ValueError(f"cannot replace {sorted(unknown)}")
         c = copy.copy(self)
-        c.__dict__ = {k: v for k, v in self.__dict__.items() if k not in ("n_valid",)}
+        kept = {k: v for k, v in self.__dict__.items() if not ("valid" in parts and k == "n_valid")}
+        c.__dict__ = {**kept, **parts}
+        return c
+
+    def with_appended(self, rows: DataFrame | None, posts: DataFrame | None) -> "Collection":
+        """This collection enlarged by appended rows and their postings (see :mod:`quiver.sources.store`)."""
+        parts = {}
         if rows is not None:
             extra = rows.select("vec_id", "embedding", V.l2_norm("embedding").alias("norm"), "batch_id")
-            c.__dict__["valid"] = self.valid.unionByName(extra)
+            parts["valid"] = self.valid.unionByName(extra)
         if posts is not None:
-            cols = self.postings.columns
-            c.__dict__["postings"] = self.postings.unionByName(posts.select(*cols))
-        return c
+            parts["postings"] = self.postings.unionByName(posts.select(*self.postings.columns))
+        return self.replace(**parts)
 
     def scratch(self, purpose: str) -> str:
         return work_dir(self.spark, purpose)
