@@ -43,7 +43,8 @@ _OUT = T.StructType([
 ])
 
 
-def _cell_kernel(dim: int):
+def _cell_kernel(dim: int, query_bc=None):
+    """Per (cell, piece) search; query vectors come with the rows or, when broadcast, by id."""
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         empty = pa.Table.from_batches([], schema=pa.schema(
             [("query_id", pa.int64()), ("cell_id", pa.int32()), ("probe_rank", pa.int32()),
@@ -78,8 +79,13 @@ def _cell_kernel(dim: int):
         q_rank = left.column("probe_rank").to_numpy()
         q_k = left.column("top_k").to_numpy().astype(np.int64)
         q_lim = left.column("__limit").to_numpy().astype(np.int64)
-        q_mat = list_matrix(left.column("query"), dim)
-        q_norm = left.column("qnorm").to_numpy()
+        if query_bc is None:
+            q_mat = list_matrix(left.column("query"), dim)
+            q_norm = left.column("qnorm").to_numpy()
+        else:
+            b_ids, b_mat, b_norm = query_bc.value
+            at = np.searchsorted(b_ids, q_ids)
+            q_mat, q_norm = b_mat[at], b_norm[at]
         nq, nw = len(q_ids), len(w_ids)
         # Exact codeword scores of every (query, codeword) pair: the shortlist order depends on ties.
         qi = np.repeat(np.arange(nq), nw)
@@ -154,8 +160,21 @@ def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame,
     pieces = sizes.select("cell_id", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_piece)))
                           .cast("int").alias("__pieces"))
     limit = (F.col("top_k") * F.lit(20)) if shortlist is None else F.lit(int(shortlist))
+    # Query vectors travel with every probe row unless the query set fits the broadcast budget,
+    # in which case they are broadcast once and the probe rows carry ids only.
+    n_q = queries.count()
+    query_bc = None
+    q_cols = ["query_id", "query", "qnorm", "top_k"]
+    if n_q * (dim * 8 + 32) <= budget_bytes:
+        tbl = queries.select("query_id", "query", "qnorm").toArrow()
+        ids = tbl.column("query_id").to_numpy()
+        order = np.argsort(ids, kind="stable")
+        mat = list_matrix(tbl.column("query"), dim)[order]
+        query_bc = queries.sparkSession.sparkContext.broadcast(
+            (ids[order], mat, tbl.column("qnorm").to_numpy()[order]))
+        q_cols = ["query_id", "top_k"]
     left = (probes.select("query_id", "cell_id", "probe_rank")
-            .join(queries.select("query_id", "query", "qnorm", "top_k"), "query_id")
+            .join(queries.select(*q_cols), "query_id")
             .join(F.broadcast(pieces), "cell_id")
             .withColumn("__limit", limit.cast("int"))
             .withColumn("__piece", F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1))))
@@ -175,7 +194,7 @@ def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame,
     left = left.repartition(n_tasks, "cell_id", "__piece")
     right = right.repartition(n_tasks, "cell_id", "__piece")
     cand = (left.groupBy("cell_id", "__piece").cogroup(right.groupBy("cell_id", "__piece"))
-            .applyInArrow(_cell_kernel(dim), _OUT))
+            .applyInArrow(_cell_kernel(dim, query_bc), _OUT))
     w = Window.partitionBy("query_id", "cell_id").orderBy(F.col("approx_score").desc(), F.col("vec_id").asc())
     return (cand.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") <= F.col("__limit"))
             .select("query_id", "cell_id", "probe_rank", "vec_id", "approx_score", "score", "top_k"))

@@ -70,7 +70,11 @@ def test_cell_executor_with_split_cells(spark, sf001):
     q = c.valid_queries
     cols = ["query_id", "rank", "vec_id", "score"]
     split = ann_search_by_cell(q, c.postings, c.centroids, c.codewords, c.n_valid, c.n_cells, rows_per_piece=40)
-    assert _rows(split, cols) == _rows(c.ann(q, executor="rows"), cols)
+    want = _rows(c.ann(q, executor="rows"), cols)
+    assert _rows(split, cols) == want
+    carried = ann_search_by_cell(q, c.postings, c.centroids, c.codewords, c.n_valid, c.n_cells,
+                                 budget_bytes=4_000)
+    assert _rows(carried, cols) == want
 
 
 def test_grading_with_tiny_budget(spark, sf001):
