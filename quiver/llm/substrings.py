@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quiver.llm.fmindex import FMIndex
-from quiver.llm.text import Words, chunks, find_words, mix, span_hashes, windows, word_hashes
+from quiver.llm.text import CHUNK_BYTES, Words, chunks, find_words, mix, span_hashes, windows, word_hashes
 from quiver.session import materialize
 
 #: A window of so many words that starts anywhere else makes its words repeated.
@@ -20,6 +21,19 @@ RUN = 12
 SHARD_WORDS, SHARD_GROUP = 1_500_000, 2_000
 
 
+def squeeze(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` compressed to ``packed``, since texts are shuffled twice."""
+    others = [c for c in docs.columns if c != "text"]
+
+    def run(batches):
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for b in batches:
+            texts = [compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in b.column("text")]
+            yield pa.RecordBatch.from_arrays([b.column(c) for c in others] + [pa.array(texts, pa.binary())], [*others, "packed"])
+
+    return docs.mapInArrow(run, T.StructType([docs.schema[c] for c in others] + [T.StructField("packed", T.BinaryType())]))
+
+
 def pieces(words: Words) -> dict[str, np.ndarray]:
     """All windows of each text, cut into pieces that share their smallest run of ``RUN`` words.
 
@@ -55,19 +69,21 @@ def shared_pieces(docs: DataFrame) -> DataFrame:
                                                   pa.array(p["n"].astype(np.int16))], ["run", "row_key", "start", "n"])
 
     found = docs.mapInArrow(run, "run long, row_key long, start int, n short")
-    return found.join(found.groupBy("run").agg(F.count("*").alias("copies")).filter("copies > 1"), "run")
+    counts = materialize(found.groupBy("run").agg(F.count("*").alias("copies")).filter("copies > 1"))
+    return found.join(counts, "run")  # with the counts at hand, Spark can split a run that stands in very many pieces
 
 
-def cut_pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
+def cut_pieces(packed: DataFrame, shared: DataFrame) -> DataFrame:
     """The words of all shared pieces, each with the shard group it belongs to: ``route, split, row_key, start, words``.
 
     Pieces with the same run go to one group. A run that stands in more than
     ``SHARD_GROUP`` pieces is split over several groups.
     """
     def run(batches):
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for part in chunks(batch):
-                words = find_words(part.column("text"))
+            for part in chunks(batch, "packed", CHUNK_BYTES // 2):
+                words = find_words(pa.array([expand(t.as_py()) for t in part.column("packed")], pa.binary()).cast(pa.string()))
                 codes = (word_hashes(words) >> np.uint64(32)).astype(np.uint32)
                 lists = part.column("pieces")
                 of = np.repeat(np.arange(part.num_rows), np.diff(lists.offsets.to_numpy()))
@@ -83,7 +99,7 @@ def cut_pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
                                                   pa.array(keys), pa.array(start.astype(np.int32)), body], ["route", "split", "row_key", "start", "words"])
 
     wanted = shared.groupBy("row_key").agg(F.collect_set(F.struct("start", "n", "run", "copies")).alias("pieces"))
-    return docs.join(wanted, "row_key").mapInArrow(run, "route long, split boolean, row_key long, start int, words binary")
+    return packed.join(wanted, "row_key").mapInArrow(run, "route long, split boolean, row_key long, start int, words binary")
 
 
 def search_shard(table: pa.Table) -> pa.RecordBatch:
@@ -135,8 +151,8 @@ def search_shard(table: pa.Table) -> pa.RecordBatch:
         pa.nulls(len(a), pa.int64()) if w is None else pa.array(w)], ["row_key", "start", "stop", "window"]) for k, a, b, w in out]).combine_chunks().to_batches()
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``row_key, start, stop``: word spans of ``docs(row_key, text)`` that repeated windows cover; they may overlap or repeat."""
+def repeated_spans(docs: DataFrame, packed: DataFrame) -> DataFrame:
+    """``row_key, start, stop``: word spans of ``docs(row_key, text)``, also given with packed texts, that repeated windows cover; they may overlap or repeat."""
     def run(batches):
         held, size = [], 0
         for batch in batches:
@@ -154,7 +170,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held and (table := pa.Table.from_batches(held)).num_rows:
             yield from search_shard(table)
 
-    cut = cut_pieces(docs, shared_pieces(docs))
+    cut = cut_pieces(packed, shared_pieces(docs))
     sharded = cut.repartition("route").sortWithinPartitions("route")
     found = materialize(sharded.mapInArrow(run, "row_key long, start int, stop int, window long"))
     open_windows = found.filter("window is not null")
@@ -172,13 +188,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keep = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     keyed = docs.select("text", F.struct(*keep).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    spans = repeated_spans(keyed.select("row_key", "text")).groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    packed = squeeze(keyed)
+    spans = repeated_spans(keyed.select("row_key", "text"), squeeze(keyed.select("row_key", "text"))).groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def run(batches):
+        expand = zstandard.ZstdDecompressor().decompress
         for b in batches:
             texts, totals, removed = [], [], []
-            for text, found in zip(b.column("text"), b.column("spans")):
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
+            for text, found in zip(b.column("packed"), b.column("spans")):
+                words = expand(text.as_py()).split()
                 kept = np.ones(len(words), bool)
                 for span in found.as_py() or ():
                     kept[span["start"]: span["stop"]] = False
@@ -189,7 +207,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                               pa.array(removed, pa.int64())], ["row", "text", "n_words", "n_removed"])
 
     schema = T.StructType([keyed.schema["row"], *T.StructType.fromDDL("text string, n_words long, n_removed long").fields])
-    clean = keyed.join(spans, "row_key", "left").select("row", "text", "spans").mapInArrow(run, schema)
+    clean = packed.join(spans, "row_key", "left").select("row", "packed", "spans").mapInArrow(run, schema)
     return clean.select("row.*", "text", "n_words", "n_removed")
 
 
