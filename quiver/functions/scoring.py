@@ -66,6 +66,14 @@ def fold_cosine(a, b, na, nb) -> np.ndarray:
     return fold_dot(a, b) / (na * nb)
 
 
+def grid_cosine(a, b, na, nb) -> np.ndarray:
+    """Cosine of every row of ``a`` with every row of ``b``, summed in the same order as :func:`fold_cosine`."""
+    total = np.zeros((len(a), len(b)))
+    for j in range(a.shape[1]):
+        total += a[:, j, None] * b[None, :, j]
+    return total / (na[:, None] * nb[None, :])
+
+
 def _rank_within(groups: np.ndarray) -> np.ndarray:
     """Zero-based position of each element inside its run of equal, sorted group ids."""
     n = len(groups)

@@ -29,8 +29,8 @@ def n_elements(col) -> Column:
 
 
 def all_finite(col) -> Column:
-    """True when no element is NaN or infinite."""
-    return F.forall(_c(col), lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(_INF)))
+    """True when no element is NULL, NaN or infinite."""
+    return F.forall(_c(col), lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(_INF)), F.lit(False)))
 
 
 def sum_squares(col) -> Column:

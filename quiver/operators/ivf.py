@@ -198,19 +198,6 @@ def rerank(cands: DataFrame, queries: DataFrame, dim: int = V.DIM) -> DataFrame:
     return best_k(true_scores(cands, queries, dim))
 
 
-def ann_search(queries: DataFrame, posts: DataFrame, centroids: DataFrame, codewords: DataFrame,
-               n_valid: int, n_cells: int, n_probe: int | None = None, shortlist: int | None = None,
-               dim: int = V.DIM, budget_bytes: int = BROADCAST_BUDGET) -> DataFrame:
-    """Approximate top-k for every valid query: ``(query_id, rank, vec_id, score)``.
-
-    ``queries`` are valid queries (see :func:`valid_queries`); ``posts`` are
-    postings with vectors (see :func:`postings`).
-    """
-    probes = probe_cells(queries, centroids, n_valid, n_cells, n_probe, dim, budget_bytes)
-    cands = shortlist_candidates(probes, queries, posts, codewords, shortlist, True, dim, budget_bytes)
-    return rerank(cands, queries, dim)
-
-
 def cell_count_defaults(n: int) -> int:
     """Default cell count for ``n`` valid rows (at least 1, at most ``n``; 0 when empty).
 

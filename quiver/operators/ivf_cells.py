@@ -1,19 +1,16 @@
-"""Approximate search executed cell by cell, for large query sets.
+"""Approximate search for any number of queries, executed cell by cell.
 
-:func:`quiver.operators.ivf.ann_search` moves every shortlisted candidate,
-with its vector, through the shuffles; that suits a few thousand queries.
-When the query set is as large as the collection (a self-join, a sampled
-recall estimate) this executor co-groups, per cell, the queries that probe
-the cell with the cell's postings and codebook.  Each task scores the
-queries against the codewords, takes each query's shortlist, reranks it by
-true cosine and emits only the best ``k`` rows per (query, cell), so the
-shuffle after it carries ``queries x probes x k`` small rows.
+Per cell, the queries that probe it are co-grouped with its postings and
+codebook.  Each task scores the queries against the codewords, takes each
+query's shortlist, reranks it by true cosine and emits only the best ``k``
+rows per (query, cell), so the shuffle after it carries
+``queries x probes x k`` small rows.
 
 A cell with more postings than ``rows_per_piece`` is cut into pieces by a
-hash of vec_id, each with a copy of the codebook and of the probing queries.
-A piece then emits its whole local shortlist; the global shortlist of the
-cell is the best of the pieces' shortlists, taken by a window afterwards.
-Both executors return the same rows.
+hash of vec_id, each with a copy of the codebook; one with more queries than
+``queries_per_part`` into parts by a hash of query_id.  A piece then emits its
+whole local shortlist; the global shortlist of the cell is the best of the
+pieces' shortlists, taken by a window afterwards.
 """
 
 from __future__ import annotations
@@ -24,13 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quiver.functions.scoring import fold_cosine, fold_norms, list_matrix
+from quiver.functions.scoring import fold_cosine, fold_norms, grid_cosine, list_matrix
 from quiver.functions.vector import DIM
 from quiver.operators import ivf
 from quiver.operators.nearest import BROADCAST_BUDGET
 from quiver.session import materialize
 
 ROWS_PER_PIECE = 100_000
+QUERIES_PER_PART = 5_000
 _CHUNK = 4_000_000
 # Slack between a BLAS cosine and the exactly folded one.
 _EPS = 1e-9
@@ -87,15 +85,12 @@ def _cell_kernel(dim: int, query_bc=None):
             at = np.searchsorted(b_ids, q_ids)
             q_mat, q_norm = b_mat[at], b_norm[at]
         nq, nw = len(q_ids), len(w_ids)
-        # Exact codeword scores of every (query, codeword) pair: the shortlist order depends on ties.
-        qi = np.repeat(np.arange(nq), nw)
-        wi = np.tile(np.arange(nw), nq)
-        approx_w = fold_cosine(q_mat[qi], w_mat[wi], q_norm[qi], w_norm[wi]).reshape(nq, nw)
         out = {k: [] for k in ("q", "p", "a", "s")}
-        step = max(1, _CHUNK // max(1, n_p))
+        step = max(1, _CHUNK // max(1, n_p, nw))
         for s in range(0, nq, step):
             e = min(nq, s + step)
-            a = approx_w[s:e][:, p_widx]
+            # Exact scores of every (query, codeword) pair: the shortlist order depends on ties.
+            a = grid_cosine(q_mat[s:e], w_mat, q_norm[s:e], w_norm)[:, p_widx]
             lim = np.minimum(q_lim[s:e], n_p)
             smax = int(lim.max())
             # Postings are in vec_id order, so a stable sort breaks score ties by lowest vec_id.
@@ -143,22 +138,33 @@ def _cell_kernel(dim: int, query_bc=None):
     return run
 
 
-def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame, codewords: DataFrame,
+def cell_candidates(queries: DataFrame, posts, centroids: DataFrame, codewords: DataFrame,
                     n_valid: int, n_cells: int, n_probe: int | None = None, shortlist: int | None = None,
                     dim: int = DIM, budget_bytes: int = BROADCAST_BUDGET,
-                    rows_per_piece: int = ROWS_PER_PIECE, tasks_per_core: int = 4) -> DataFrame:
+                    rows_per_piece: int = ROWS_PER_PIECE, queries_per_part: int = QUERIES_PER_PART,
+                    tasks_per_core: int = 4) -> DataFrame:
     """Reranked candidates per query and probed cell, computed inside per-cell tasks.
 
+    ``posts`` are postings, or a function from a table of cells to
+    ``(postings, sizes)`` of those cells, so that no other cell is encoded.
     Output: ``(query_id, cell_id, probe_rank, vec_id, approx_score, score,
     top_k)``; every row of a query's true top ``k`` is among them.
     """
-    # The probes feed three joins below; computing them once keeps the centroid scoring to one pass.
+    # The probes feed several joins below; computing them once keeps the centroid scoring to one pass.
     probes = materialize(ivf.probe_cells(queries, centroids, n_valid, n_cells, n_probe, dim, budget_bytes))
-    probed = probes.select("cell_id").distinct()
-    coded = posts.where(F.col("code").isNotNull()).join(F.broadcast(probed), "cell_id", "left_semi")
-    sizes = coded.groupBy("cell_id").agg(F.count(F.lit(1)).alias("__n"))
-    pieces = sizes.select("cell_id", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_piece)))
-                          .cast("int").alias("__pieces"))
+    probed = probes.groupBy("cell_id").agg(F.count(F.lit(1)).alias("__q"))
+    if callable(posts):
+        coded, sizes = posts(probed.select("cell_id"))
+    else:
+        coded = posts.join(F.broadcast(probed.select("cell_id")), "cell_id", "left_semi")
+        sizes = coded.groupBy("cell_id").agg(F.count(F.lit(1)).alias("__n"))
+    coded = coded.where(F.col("code").isNotNull())
+
+    def upto(column, most):
+        return F.greatest(F.lit(1), F.ceil(F.col(column) / F.lit(most))).cast("int")
+
+    pieces = materialize(sizes.join(probed, "cell_id").select(
+        "cell_id", upto("__n", rows_per_piece).alias("__pieces"), upto("__q", queries_per_part).alias("__parts")))
     limit = (F.col("top_k") * F.lit(20)) if shortlist is None else F.lit(int(shortlist))
     # Query vectors travel with every probe row unless the query set fits the broadcast budget,
     # in which case they are broadcast once and the probe rows carry ids only.
@@ -177,13 +183,16 @@ def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame,
             .join(queries.select(*q_cols), "query_id")
             .join(F.broadcast(pieces), "cell_id")
             .withColumn("__limit", limit.cast("int"))
-            .withColumn("__piece", F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1))))
+            .withColumn("__part", F.pmod(F.xxhash64("query_id"), F.col("__parts")).cast("int"))
+            .withColumn("__piece", F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1))).drop("__parts"))
+    parts = F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)).alias("__part")
     p_side = (coded.join(F.broadcast(pieces), "cell_id")
-              .select("cell_id", F.pmod(F.xxhash64("vec_id"), F.col("__pieces")).cast("int").alias("__piece"),
+              .select("cell_id", F.pmod(F.xxhash64("vec_id"), F.col("__pieces")).cast("int").alias("__piece"), parts,
                       F.lit(0).alias("__kind"), F.col("vec_id").alias("__id"), F.col("code").alias("__code"),
                       F.col("embedding").alias("__v"), F.col("norm").alias("__n")))
     w_side = (ivf.usable_codewords(codewords, dim).join(F.broadcast(pieces), "cell_id")
-              .select("cell_id", F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)).alias("__piece"),
+              .withColumn("__piece", F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)))
+              .select("cell_id", "__piece", parts,
                       F.lit(1).alias("__kind"), F.col("code").cast("long").alias("__id"),
                       F.col("code").alias("__code"), F.col("codeword").alias("__v"),
                       F.lit(None).cast("double").alias("__n")))
@@ -191,20 +200,23 @@ def cell_candidates(queries: DataFrame, posts: DataFrame, centroids: DataFrame,
     # The co-group is compute-heavy per byte, so it gets an explicit task count that adaptive
     # execution will not coalesce away: several tasks per core, enough for every (cell, piece).
     n_tasks = tasks_per_core * queries.sparkSession.sparkContext.defaultParallelism
-    left = left.repartition(n_tasks, "cell_id", "__piece")
-    right = right.repartition(n_tasks, "cell_id", "__piece")
-    cand = (left.groupBy("cell_id", "__piece").cogroup(right.groupBy("cell_id", "__piece"))
+    left = left.repartition(n_tasks, "cell_id", "__piece", "__part")
+    right = right.repartition(n_tasks, "cell_id", "__piece", "__part")
+    cand = (left.groupBy("cell_id", "__piece", "__part").cogroup(right.groupBy("cell_id", "__piece", "__part"))
             .applyInArrow(_cell_kernel(dim, query_bc), _OUT))
     w = Window.partitionBy("query_id", "cell_id").orderBy(F.col("approx_score").desc(), F.col("vec_id").asc())
     return (cand.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") <= F.col("__limit"))
             .select("query_id", "cell_id", "probe_rank", "vec_id", "approx_score", "score", "top_k"))
 
 
-def ann_search_by_cell(queries: DataFrame, posts: DataFrame, centroids: DataFrame, codewords: DataFrame,
-                       n_valid: int, n_cells: int, n_probe: int | None = None, shortlist: int | None = None,
-                       dim: int = DIM, budget_bytes: int = BROADCAST_BUDGET,
-                       rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
-    """Approximate top-k for every valid query, same rows as :func:`quiver.operators.ivf.ann_search`."""
+def ann_search(queries: DataFrame, posts, centroids: DataFrame, codewords: DataFrame,
+               n_valid: int, n_cells: int, n_probe: int | None = None, shortlist: int | None = None,
+               dim: int = DIM, budget_bytes: int = BROADCAST_BUDGET, **split) -> DataFrame:
+    """Approximate top-k for every valid query: ``(query_id, rank, vec_id, score)``.
+
+    ``queries`` are valid queries (see :func:`quiver.operators.ivf.valid_queries`);
+    ``posts`` and ``split`` are as in :func:`cell_candidates`.
+    """
     cand = cell_candidates(queries, posts, centroids, codewords, n_valid, n_cells, n_probe, shortlist, dim,
-                           budget_bytes, rows_per_piece)
+                           budget_bytes, **split)
     return ivf.best_k(cand)

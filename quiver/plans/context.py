@@ -98,37 +98,34 @@ class Collection:
         p.select(*POSTING_COLUMNS).hint("rebalance", "cell_id").write.mode(mode).partitionBy("cell_id").parquet(path)
         return Collection(self.spark, self.data_dir, self.dim, self.budget, postings_dir=path)
 
-    def ann(self, queries: DataFrame, n_probe: int | None = None, shortlist: int | None = None,
-            executor: str = "auto") -> DataFrame:
-        """Approximate search of valid ``queries`` against the stored index.
+    def postings_in(self, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Postings of the rows in ``cells(cell_id)`` and the number ``__n`` of them per cell.
 
-        ``executor`` is ``"rows"`` (candidates travel as rows), ``"cells"``
-        (per-cell tasks, for large query sets) or ``"auto"``, which picks by
-        the number of queries.  Both return the same rows.
+        Stored postings are read for those cells alone.  Otherwise every row
+        is assigned to its cell, but only rows of ``cells`` are encoded, and
+        nothing is written.
         """
-        if executor == "auto":
-            executor = self.pick_executor(queries, n_probe, shortlist)
-        if executor == "cells":
-            from quiver.operators.ivf_cells import ann_search_by_cell
-            return ann_search_by_cell(queries, self.postings, self.centroids, self.codewords, self.n_valid,
-                                      self.n_cells, n_probe, shortlist, self.dim, self.budget)
-        return ivf.ann_search(queries, self.postings, self.centroids, self.codewords, self.n_valid,
-                              self.n_cells, n_probe, shortlist, self.dim, self.budget)
-
-    def pick_executor(self, queries: DataFrame, n_probe: int | None, shortlist: int | None) -> str:
-        """``"cells"`` when the candidate rows would outnumber the stored postings.
-
-        Candidates are about ``queries x n_probe x min(shortlist, mean cell
-        size)`` rows, each carrying a vector; per-cell tasks instead move each
-        probed posting once.
-        """
-        cells = max(1, self.n_cells)
-        mean_cell = max(1.0, self.n_valid / cells)
-        npe = (ivf.n_probe_expr(F.col("top_k"), self.n_valid, cells) if n_probe is None
-               else F.least(F.lit(cells), F.lit(int(n_probe))))
-        sl = F.col("top_k") * 20 if shortlist is None else F.lit(int(shortlist))
-        est = queries.agg(F.sum(npe * F.least(sl.cast("double"), F.lit(mean_cell))).alias("e")).first()["e"] or 0
-        return "cells" if est > self.n_valid else "rows"
+        def only(df: DataFrame) -> DataFrame:
+            return df.join(F.broadcast(cells), "cell_id", "left_semi")
+
+        if self.postings_dir and "postings" not in self.__dict__:
+            # Literal ids make Spark skip the other cells' files; there are far fewer cells than rows.
+            stored = self.spark.read.parquet(self.postings_dir).select(*POSTING_COLUMNS)
+            posts = assigned = stored.where(F.col("cell_id").isin([r[0] for r in cells.collect()]))
+        elif "postings" in self.__dict__:
+            posts = assigned = only(self.postings)
+        else:
+            assigned = only(ivf.assign_cells(self.valid, self.centroids, keep=["vec_id", "embedding", "norm"], dim=self.dim,
+                                             budget_bytes=self.budget).withColumnRenamed("score", "cell_score"))
+            posts = ivf.encode(assigned, self.codewords, keep=["vec_id", "cell_id", "cell_score", "embedding", "norm"],
+                               dim=self.dim, budget_bytes=self.budget)
+        return posts, assigned.groupBy("cell_id").agg(F.count(F.lit(1)).alias("__n"))
+
+    def ann(self, queries: DataFrame, n_probe: int | None = None, shortlist: int | None = None) -> DataFrame:
+        """Approximate search of valid ``queries`` against the stored index."""
+        from quiver.operators.ivf_cells import ann_search
+        return ann_search(queries, self.postings_in, self.centroids, self.codewords, self.n_valid,
+                          self.n_cells, n_probe, shortlist, self.dim, self.budget)
 
     def exact(self, queries: DataFrame, highest_id_ties: bool = False) -> DataFrame:
         from quiver.operators.knn import exact_topk
@@ -158,7 +155,12 @@ class Collection:
             extra = rows.select("vec_id", "embedding", V.l2_norm("embedding").alias("norm"), "batch_id")
             parts["valid"] = self.valid.unionByName(extra)
         if posts is not None:
-            parts["postings"] = self.postings.unionByName(posts.select(*self.postings.columns))
+            own = self.__dict__.get("postings")
+            if own is None and self.postings_dir:
+                own = self.spark.read.parquet(self.postings_dir)
+            elif own is None:
+                own = self.postings
+            parts["postings"] = own.select(*POSTING_COLUMNS).unionByName(posts.select(*POSTING_COLUMNS))
         return self.replace(**parts)
 
     def scratch(self, purpose: str) -> str:

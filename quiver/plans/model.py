@@ -6,6 +6,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quiver.functions import vector as V
 from quiver.operators import ivf
@@ -118,7 +119,9 @@ def open_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     try:
         cents = read_table(spark, data_dir, "ivf_centroids")
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no centroid table under {data_dir}") from exc
     if cents.limit(1).count() == 0:
         raise ValueError(f"centroid table under {data_dir} is empty")

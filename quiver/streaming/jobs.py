@@ -114,7 +114,7 @@ def stream_ann_queries(spark: SparkSession, data_dir: str, output: str | None =
         seen = _earlier(spark, results, epoch)
         if seen is not None:
             q = q.join(seen.select("query_id").distinct(), "query_id", "left_anti")
-        _epoch_write(c.ann(q, executor="rows"), results, epoch)
+        _epoch_write(c.ann(q), results, epoch)
 
     _run(read_stream(spark, data_dir, "query_vecs", max_files_per_trigger), handle, f"{out}/_progress")
     res = read_if_exists(spark, results)

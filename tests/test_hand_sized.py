@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from quiver.functions import vector as V
 from quiver.operators import ivf
+from quiver.operators.ivf_cells import ann_search
 from quiver.operators.knn import exact_topk
 
 ROWS = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 4.0]), (3, [4.0, 3.0]), (4, [2.0, 0.0]),
@@ -50,7 +53,7 @@ def test_exact_ties(spark, model, highest, expected):
 ])
 def test_approximate_pruning(spark, model, n_probe, shortlist, expected):
     _, centroids, codewords, posts = model
-    res = ivf.ann_search(_query(spark, [4.0, 3.0], 2), posts, centroids, codewords, n_valid=6, n_cells=2,
+    res = ann_search(_query(spark, [4.0, 3.0], 2), posts, centroids, codewords, n_valid=6, n_cells=2,
                          n_probe=n_probe, shortlist=shortlist, dim=2)
     assert [r["vec_id"] for r in res.orderBy("rank").collect()] == expected
 
@@ -74,12 +77,12 @@ def test_stored_postings_are_pruned_and_equal(spark, sf001, tmp_path, capsys):
     derived = Collection(spark, sf001)
     stored = derived.store_postings(str(tmp_path / "postings"))
     q = derived.valid_queries
-    a = stored.ann(q, n_probe=3, executor="rows")
-    b = derived.ann(q, n_probe=3, executor="rows")
+    a = stored.ann(q, n_probe=3)
+    b = derived.ann(q, n_probe=3)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     capsys.readouterr()
     a.explain("formatted")
-    assert "dynamicpruningexpression" in capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[[^\]]*cell_id#\d+ IN", capsys.readouterr().out)
 
 
 def test_hot_code_gives_lowest_ids(spark):

@@ -44,7 +44,7 @@ def test_search_with_tiny_budget(spark, sf0001):
     narrow = Collection(spark, sf0001, budget_bytes=2_000)
     q = wide.valid_queries
     cols = ["query_id", "rank", "vec_id", "score"]
-    assert _rows(narrow.ann(q, executor="rows"), cols) == _rows(wide.ann(q, executor="rows"), cols)
+    assert _rows(narrow.ann(q), cols) == _rows(wide.ann(q), cols)
     assert _rows(narrow.exact(q), cols) == _rows(wide.exact(q), cols)
 
 
@@ -63,18 +63,17 @@ def test_codebook_step_with_tiny_budget(spark, coll):
         assert r["codeword"] == pytest.approx(a[(r["cell_id"], r["code"])], abs=1e-12)
 
 
-def test_cell_executor_with_split_cells(spark, sf001):
-    from quiver.operators.ivf_cells import ann_search_by_cell
+def test_search_with_split_cells(spark, sf001):
+    from quiver.operators.ivf_cells import ann_search
 
     c = Collection(spark, sf001)
     q = c.valid_queries
     cols = ["query_id", "rank", "vec_id", "score"]
-    split = ann_search_by_cell(q, c.postings, c.centroids, c.codewords, c.n_valid, c.n_cells, rows_per_piece=40)
-    want = _rows(c.ann(q, executor="rows"), cols)
-    assert _rows(split, cols) == want
-    carried = ann_search_by_cell(q, c.postings, c.centroids, c.codewords, c.n_valid, c.n_cells,
-                                 budget_bytes=4_000)
-    assert _rows(carried, cols) == want
+    probes = ivf.probe_cells(q, c.centroids, c.n_valid, c.n_cells)
+    want = _rows(ivf.rerank(ivf.shortlist_candidates(probes, q, c.postings, c.codewords, None, True), q), cols)
+    assert _rows(Collection(spark, sf001).ann(q), cols) == want
+    for options in ({"rows_per_piece": 40}, {"queries_per_part": 3}, {"rows_per_piece": 40, "queries_per_part": 3}, {"budget_bytes": 4_000}):
+        assert _rows(ann_search(q, c.postings, c.centroids, c.codewords, c.n_valid, c.n_cells, **options), cols) == want
 
 
 def test_grading_with_tiny_budget(spark, sf001):
