@@ -30,5 +30,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = materialize(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            own = now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(own)
         seen = state

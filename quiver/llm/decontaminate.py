@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quiver.llm.text import _BYTE, Words, chunks, find_words, mix, span_hashes
 
@@ -172,6 +173,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, first_word long, edits int, similarity double"
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
@@ -188,7 +190,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         pa.array([1 - r[3] / len(items.words[r[1]]) for r in rows], pa.float64())],
                         ["doc_id", "item_id", "first_word", "edits", "similarity"])
 
-        item_type = pa.array(block.ids).type
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(run, schema))
     return found
 

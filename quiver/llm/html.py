@@ -29,8 +29,8 @@ BOILERPLATE_WORDS = frozenset(
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content entry main post story body".split())
 _WORD = re.compile(r"[a-z]+")
-#: Smoothness between blocks next to each other, and more between those with the same parent element.
-NEAR, SIBLING = 6, 6
+#: Smoothness between blocks next to each other, and more between those with the same parent element; less at marked boilerplate.
+NEAR, SIBLING, MARKED = 4, 6, 1
 
 
 @dataclass
@@ -48,7 +48,7 @@ class Block:
         """How much dearer the label boilerplate is than content; negative for likely boilerplate."""
         if self.boilerplate:
             return -100
-        score = 20 if self.content else -4
+        score = 20 if self.content else -2
         score += min(12, len(self.text) // 16) + 3 * min(3, sum(map(self.text.count, ".!?")))
         score += 4 * self.heading - int(30 * self.linked)
         return score
@@ -141,12 +141,13 @@ def main_text(html: str | None) -> str:
     all blocks at once.
     """
     found = blocks(html or "")
-    edges = {(i, i + 1): NEAR + SIBLING * (a.path[:-1] == b.path[:-1]) for i, (a, b) in enumerate(zip(found, found[1:]))}
+    edges = {(i, i + 1): MARKED if a.boilerplate != b.boilerplate else NEAR + SIBLING * (a.path[:-1] == b.path[:-1])
+             for i, (a, b) in enumerate(zip(found, found[1:]))}
     last: dict = {}
     for i, b in enumerate(found):
         j = last.get(b.path[:-1])
         if j is not None and j < i - 1:
-            edges[j, i] = SIBLING
+            edges[j, i] = MARKED if b.boilerplate != found[j].boilerplate else SIBLING
         last[b.path[:-1]] = i
     keep = minimum_cut([b.cost() for b in found], edges)
     return " ".join(b.text for b, k in zip(found, keep) if k)
