@@ -6,7 +6,6 @@ import gzip
 import hashlib
 import io
 import uuid
-import zlib
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,11 +43,17 @@ def record(page_id, url: str | None, payload: bytes, digest: str, refers_to, dat
     return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + (b"" if revisit else payload) + b"\r\n\r\n", 6, mtime=0)
 
 
-def plan_records(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``digest``, and ``refers_to``: the smallest page with the same payload, if that is another page."""
+def plan_records(pages: DataFrame, copies: str) -> DataFrame:
+    """``pages`` with ``digest``, and ``refers_to``: the smallest page with the same payload, if that is another page.
+
+    Payloads that several pages share are first written to ``copies``: Spark
+    then knows their size, and need not shuffle all pages if they are few.
+    """
     payload = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     first = keyed.filter(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first.write.parquet(copies)
+    first = pages.sparkSession.read.parquet(copies)
     other = F.when(F.col("first") != F.col("page_id"), F.col("first"))
     return keyed.join(first, "digest", "left").select("page_id", "url", "html", "digest", other.alias("refers_to"), "size")
 
@@ -61,7 +66,7 @@ def write_archives(pages: DataFrame, out: str, date: str = "1970-01-01T00:00:00Z
     rows alone, so a task that runs again replaces its files by equal ones.
     The manifest is written last, and only files in it count.
     """
-    planned = plan_records(pages)
+    planned = plan_records(pages, f"{out}/copies")
     size = pages.select(F.sum(F.octet_length("html")).alias("n")).first()["n"] or 0
     tasks = size // TASK_BYTES + pages.sparkSession.sparkContext.defaultParallelism
 
@@ -100,14 +105,16 @@ def write_archives(pages: DataFrame, out: str, date: str = "1970-01-01T00:00:00Z
 
 
 def parse_records(body: bytes):
-    """``(fields, payload)`` of each record of an archive whose records are gzip members."""
-    while body:
-        member = zlib.decompressobj(31)
-        text = member.decompress(body)
-        body = member.unused_data
-        head, _, rest = text.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        yield fields, rest[: int(fields["Content-Length"])]
+    """``(fields, payload)`` of each record of a compressed archive."""
+    with gzip.open(io.BytesIO(body)) as f:
+        while f.readline():
+            fields = {}
+            while line := f.readline().rstrip(b"\r\n"):
+                name, value = line.decode().split(": ", 1)
+                fields[name] = value
+            payload = f.read(int(fields["Content-Length"]))
+            f.read(4)
+            yield fields, payload
 
 
 def read_archives(spark: SparkSession, out: str, id_type: str = "bigint") -> DataFrame:
