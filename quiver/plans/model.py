@@ -111,6 +111,29 @@ def insert_cell_shift(spark: SparkSession, data_dir: str) -> DataFrame:
                     ss.alias("stored_share"), iss.alias("inserted_share"), (iss - ss).alias("shift"))
 
 
+def rebuild_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell of a rebuilt index, how many stored rows changed cell against the previous build.
+
+    The builds number their cells independently: a new cell continues a
+    previous one if each shares more rows with the other than with any other
+    cell (ties to the lowest cell_id).  Returns ``(cell_id, members,
+    previous_cell, changed, changed_share)``, empty cells included.
+    """
+    c = Collection(spark, data_dir)
+    rebuilt = read_table(spark, data_dir, "ivf_rebuilt_centroids")
+    before = ivf.assign_cells(c.valid, c.centroids, keep=["embedding"], dim=c.dim).select("embedding", F.col("cell_id").alias("old"))
+    both = ivf.assign_cells(before, ivf.centroid_vectors(rebuilt), keep=["old"], dim=c.dim)
+    shared = materialize(both.groupBy("old", "cell_id").agg(F.count(F.lit(1)).alias("n")))
+    heir = shared.groupBy("old").agg(F.max_by("cell_id", F.struct("n", -F.col("cell_id"))).alias("cell_id"))
+    cells = shared.groupBy("cell_id").agg(F.sum("n").alias("members"), F.max_by("old", F.struct("n", -F.col("old"))).alias("old"), F.max("n").alias("n"))
+    continued = cells.join(heir, ["cell_id", "old"]).select("cell_id", F.col("old").cast("int").alias("previous_cell"), F.col("n").alias("stayed"))
+    members = F.coalesce("members", F.lit(0)).cast("long")
+    changed = members - F.coalesce("stayed", F.lit(0))
+    return (rebuilt.select("cell_id").join(cells.select("cell_id", "members"), "cell_id", "left").join(continued, "cell_id", "left")
+            .select("cell_id", members.alias("members"), "previous_cell", changed.alias("changed"),
+                    F.when(members > 0, changed / members).otherwise(F.lit(0.0)).alias("changed_share")))
+
+
 def open_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a stored index cell by cell before any search uses it.
 

@@ -54,6 +54,10 @@ IVF_CENTROIDS = T.StructType(
         T.StructField("centroid", T.ArrayType(T.ShortType())),
     ]
 )
+IVF_REBUILT_CENTROIDS = T.StructType([
+    T.StructField("cell_id", T.LongType()),
+    T.StructField("centroid", T.ArrayType(T.ShortType())),
+])
 IVF_CODEWORDS = T.StructType(
     [
         T.StructField("cell_id", T.IntegerType()),
@@ -83,6 +87,7 @@ SCHEMAS = {
     "search_log": SEARCH_LOG,
     "ivf_centroids": IVF_CENTROIDS,
     "ivf_codewords": IVF_CODEWORDS,
+    "ivf_rebuilt_centroids": IVF_REBUILT_CENTROIDS,
     "raw_vec_blobs": RAW_VEC_BLOBS,
     "embeddings": EMBEDDINGS,
 }
