@@ -19,6 +19,8 @@ from quiver.session import materialize
 
 SEQUENCE = 2048
 SEPARATOR = 0
+#: The vocabulary's one special token, which stands for itself in a text, and its id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 #: Open sequences that a packing task keeps; the fullest closes first.
 OPEN_BINS = 8192
 #: One packing task gets about so many pieces.
@@ -47,7 +49,8 @@ class Tokenizer:
 
     The pattern always splits before a single space that follows a word, so
     the parts between such spaces are encoded once each and remembered.
-    Special-token strings in a text are ordinary text.
+    A special token written in a text gets its own id, as the tokenizers
+    library gives it.
     """
 
     def __init__(self, folder: str):
@@ -66,6 +69,11 @@ class Tokenizer:
         return _loaded[folder]
 
     def ids(self, text: str) -> bytes:
+        if SPECIAL in text:
+            return array("I", [SPECIAL_ID]).tobytes().join(map(self._plain_ids, text.split(SPECIAL)))
+        return self._plain_ids(text)
+
+    def _plain_ids(self, text: str) -> bytes:
         if _ODD_SPACES.search(text):
             return array("I", self.encode(text)).tobytes()
         first, *rest = text.split(" ")

@@ -13,8 +13,7 @@ from quiver.llm import packing
 def test_ids_are_the_tokenizer_librarys():
     folder = os.environ["TOKENIZER_DIR"]
     reference, own = Reference.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.Tokenizer(folder)
-    reference.encode_special_tokens = True
-    for text in ["", " ", "  a", "a  b", "a \n b", "a\n \n b", "x   ", "it's 12 éa\t z\n\n\n  q", "a\xa0 b", "<|endoftext|> a", prose(1, 200)]:
+    for text in ["", " ", "  a", "a  b", "a \n b", "a\n \n b", "x   ", "it's 12 éa\t z\n\n\n  q", "a\xa0 b", "<|endoftext|> a", "a  <|endoftext|><|endoftext|>b <|endoftext|", prose(1, 200)]:
         assert np.frombuffer(own.ids(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
