@@ -147,9 +147,16 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         total = np.bincount(before, n, minlength=64 ** (order - 1))
         left = np.bincount(before, cut, minlength=len(total))
         share = np.where(total > 0, left / np.maximum(total, 1), 1).astype(np.float32)
-        p = (share.reshape(-1, max(1, len(share) // 64), 1) * p.reshape(1, -1, 64)).ravel()
-        p[seen] += ((n - cut) / total[before]).astype(np.float32)
-    return np.log(p, out=p).astype(np.float16)
+        share = share.reshape(-1, max(1, len(share) // 64), 1)
+        more = ((n - cut) / total[before]).astype(np.float32)
+        level = np.empty((len(share), p.size), np.float16 if order == ORDER else np.float32)
+        ends = np.searchsorted(seen, np.arange(len(share) + 1) * p.size)
+        for row, part, a, b in zip(level, share, ends, ends[1:]):  # by first character, to hold one full table only
+            values = (part * p.reshape(-1, 64)).ravel()
+            values[seen[a:b] % p.size] += more[a:b]
+            row[:] = np.log(values) if order == ORDER else values
+        p = level.ravel()
+    return p
 
 
 def typical_surprise(logs: np.ndarray) -> float:
@@ -162,33 +169,33 @@ def typical_surprise(logs: np.ndarray) -> float:
     return -float(np.median(np.add.reduceat(logs, at, dtype=np.float64) / np.diff(np.append(at, len(logs)))))
 
 
-def score(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``docs`` with the base counts, ``base_failed``, ``surprise`` (the logarithm of the perplexity) and ``n_grams``.
+def score(docs: DataFrame, model: DataFrame, keep: list[str], text: str = "text", lang: str = "lang") -> DataFrame:
+    """Columns ``keep`` of ``docs`` with the base counts, ``base_failed``, ``surprise`` (the logarithm of the perplexity) and ``n_grams``.
 
     The model goes to the tasks as sorted arrays, at most ``64 ** ORDER``
     entries a language, and becomes a lookup table there.
     """
     arrays = {}
-    for lang, rows in model.toPandas().groupby("lang", dropna=False):
+    for of, rows in model.toPandas().groupby("lang", dropna=False):
         rows = rows.sort_values("gram")
-        arrays[None if lang != lang else lang] = rows.gram.to_numpy(np.uint32), rows.n.to_numpy(np.float32)
+        arrays[None if of != of else of] = rows.gram.to_numpy(np.uint32), rows.n.to_numpy(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
-    names, keep = [*COUNTS, "n_grams", "surprise"], docs.columns
+    names = [*COUNTS, "n_grams", "surprise"]
 
     def run(batches):
         tables: dict = {}
         for batch in batches:
-            for part in chunks(batch):
-                words = find_words(part.column("text"))
+            for part in chunks(batch, text):
+                words = find_words(part.column(text))
                 counts = text_counts(words)
                 codes, first = grams(words.data, words.text_start)
                 counts["n_grams"] = np.diff(first)
                 surprise = np.full(part.num_rows, np.nan)
-                for i, lang in enumerate(part.column("lang").to_pylist()):
+                for i, of in enumerate(part.column(lang).to_pylist()):
                     if first[i] < first[i + 1]:
-                        if lang not in tables:
-                            tables[lang] = kneser_ney(*shared.value[lang])
-                        surprise[i] = typical_surprise(tables[lang][codes[first[i]: first[i + 1]]])
+                        if of not in tables:
+                            tables[of] = kneser_ney(*shared.value[of])
+                        surprise[i] = typical_surprise(tables[of][codes[first[i]: first[i + 1]]])
                 columns = [pa.array(counts[c].astype(np.int64)) for c in names[:-1]]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in keep] + columns + [pa.array(surprise, from_pandas=True)], keep + names)
 
@@ -211,10 +218,10 @@ def perplexity_bands(scores: DataFrame) -> DataFrame:
     return off.groupBy("lang").agg(F.first("middle").alias("middle"), ((q[1] - q[0]) / 2.073).alias("spread"))
 
 
-def judge(scores: DataFrame, bands: DataFrame) -> DataFrame:
+def judge(scores: DataFrame, bands: DataFrame, lang: str = "lang") -> DataFrame:
     """``scores`` with ``kept``: the base rules hold and the perplexity lies in the band of the text's language."""
     bands = F.broadcast(bands.select(F.col("lang").alias("band_of"), "middle", "spread"))
-    joined = scores.join(bands, F.col("lang").eqNullSafe(F.col("band_of")), "left")
+    joined = scores.join(bands, F.col(lang).eqNullSafe(F.col("band_of")), "left")
     reach = F.lit(BAND) * F.col("spread") / F.sqrt("n_grams") + BAND_FLOOR
     inside = F.coalesce(F.abs(F.col("surprise") - F.col("middle")) <= reach, F.lit(True))
     return joined.withColumn("kept", ~F.col("base_failed") & inside).drop("band_of", "middle", "spread")
@@ -223,7 +230,7 @@ def judge(scores: DataFrame, bands: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, base verdict, perplexity and final verdict of every document; a NULL text has no word and fails."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    scores = materialize(score(docs, materialize(count_grams(docs))).drop("text"))
+    scores = materialize(score(docs, materialize(count_grams(docs)), ["doc_id", "lang"]))
     return judge(scores, materialize(perplexity_bands(scores))).select(
         "doc_id", *COUNTS, "base_failed", "kept", F.exp("surprise").alias("perplexity"))
 
@@ -231,7 +238,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all quality rules, unchanged. Texts are scored twice rather than shuffled."""
     model = materialize(count_grams(docs))
-    narrow = docs.select("text", "lang")
-    bands = materialize(perplexity_bands(materialize(score(narrow, model).drop("text"))))
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang")
-    return judge(score(whole, model), bands).filter("kept").select("row.*")
+    bands = materialize(perplexity_bands(materialize(score(docs.select("text", "lang"), model, ["lang"]))))
+    numbered = docs.toDF(*(f"column{i}" for i in range(len(docs.columns))))  # no name of a score among them
+    text, lang = (numbered.columns[docs.columns.index(c)] for c in ("text", "lang"))
+    kept = judge(score(numbered, model, numbered.columns, text, lang), bands, lang).filter("kept")
+    return kept.select(*numbered.columns).toDF(*docs.columns)
