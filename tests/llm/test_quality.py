@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 from made_texts import prose
@@ -7,6 +9,8 @@ from made_texts import prose
 from quiver.llm import neighbours, quality
 from quiver.llm.text import find_words
 
+COMMON = "the of and people often found small places where many things could change after some years with little notice".split()
+
 
 def test_counts_of_a_text():
     texts = ["é b c d e\nx  #|\n\nx  #|\né b c d e f", None, "a " * 7, "\n\n"]
@@ -45,3 +49,16 @@ def test_neighbours_score_every_row(spark, make_docs):
     got = neighbours.score(docs.withColumn("score", docs.lang), neighbours.fit(docs, labels)).toPandas()
     assert len(got) == docs.count() and got.score.notna().all() and "lang" in got
     assert got[got.doc_id.between(8, 11)].score.max() < got[got.doc_id < 8].score.min()
+
+
+def test_neighbours_tell_texts_apart_by_their_words(spark, make_docs):
+    def text(i, topic):  # made up: both kinds are written alike and differ in some of their words only
+        rng = random.Random(i)
+        words = [rng.choice(topic if rng.random() < 0.3 else COMMON) for _ in range(120)]
+        return " ".join(" ".join(words[j: j + 10]).capitalize() + "." for j in range(0, 120, 10))
+
+    good, spam = "river stone theory winter museum letter".split(), "casino bonus jackpot viagra wagers payday".split()
+    docs = make_docs([text(i, spam if i % 2 else good) for i in range(120)], odd=False)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(80)], "doc_id long, quality int")
+    got = neighbours.score(docs, neighbours.fit(docs, labels)).filter("doc_id >= 80").toPandas()
+    assert ((got.score >= neighbours.GOOD) == (got.doc_id % 2 == 0)).mean() > 0.95
