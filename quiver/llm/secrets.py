@@ -20,10 +20,13 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: name = literal, name: literal, name := literal, name => literal; the literal quoted or one bare word.
 _PAIR = re.compile(
     r"""(?P<name>[A-Za-z_$][\w$.\-\[\]]{0,80})["'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=](?![:=/]))[ \t]{0,20}"""
-    r"""(?:[rbuf]?(?P<quote>["'`])(?P<text>[^"'`\n]{1,4096})(?P=quote)|(?P<bare>[^\s"'`,;(){}<>]{1,4096}))""", re.A)
+    r"""(?:[rbuf]?(?P<quote>["'`])(?P<text>[^"'`\n]++)(?P=quote)|(?P<bare>[^\s"'`,;(){}<>]++))""", re.A)
 #: Parts of names that hold secrets, with their weights.
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3,
              "privatekey": 3, "accesskey": 3, "authkey": 3, "signingkey": 3, "encryptionkey": 3, "bearer": 2, "auth": 1, "key": 1}
+#: Ends of names that may hold a secret of several words.
+PHRASES = ("passphrase", "password", "passwd", "pwd", "secret")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY")
 _PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|changeme|example|placeholder|none|null|true|false|todo|your[_-].*|<.*>|\$\{.*\}|%\(.*)$")
 
 
@@ -33,11 +36,20 @@ def entropy(text: str) -> float:
 
 
 def literal_score(name: str, literal: str) -> float:
-    """How likely a literal assigned to ``name`` is a secret; 4 or more counts as one."""
+    """How likely a literal assigned to ``name`` is a secret; 4 or more counts as one.
+
+    A private key block is one under any name. Other literals with spaces are
+    passphrases if the name says so, unless they speak of passwords
+    themselves, as labels and messages do.
+    """
+    if _KEY_BLOCK.search(literal):
+        return 4.0
     plain = re.sub(r"[^a-z]", "", name.lower())
     weight = max((w for part, w in SENSITIVE.items() if part in plain), default=0)
-    if not weight or len(literal) < 8 or " " in literal or _PLACEHOLDER.match(literal):
+    if not weight or len(literal) < 8 or _PLACEHOLDER.match(literal):
         return 0.0
+    if " " in literal:
+        return 4.0 if plain.endswith(PHRASES) and not any(p in literal.lower() for p in PHRASES) else 0.0
     kinds = sum(any(f(c) for c in literal) for f in (str.islower, str.isupper, str.isdigit))
     return weight + (entropy(literal) >= 3) + (kinds >= 2) - (kinds < 2 and literal.isalpha())
 

@@ -49,3 +49,15 @@ def test_redaction_keeps_rows_and_columns(make_docs):
     assert rows[0]["text"] == "plain text: nothing = here" and rows[900]["text"] is None
     assert rows[1]["text"] == "[SECRET] tail" and rows[1]["n_chars"] == 13
     assert secrets.redact_secrets(docs.limit(0)).count() == 0
+
+
+def test_secrets_of_several_words_and_of_any_length():
+    body = "MIIEvq0b" * 700  # this and all secrets below are made up for the test
+    for text, secret in (
+            (f'{{"private_key": "-----BEGIN PRIVATE KEY-----\\n{body}"}}', f"-----BEGIN PRIVATE KEY-----\\n{body}"),
+            ('passphrase = "four plain words here"', "four plain words here"),
+            (f'client_credential = "{body}"', body),
+            (f"client_credential = {body} end", body)):
+        assert secrets.redact(text) == text.replace(secret, "[SECRET]")
+    for text in ('password: "Your password is too short"', 'title = "four plain words here"', '"public_key": "-----BEGIN PUBLIC KEY----- abc"'):
+        assert secrets.redact(text) == text
