@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +42,30 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         {"rule": F.col("best.rule"), "rule_verdict": F.col("best.verdict")}).drop("best", "fitting")
 
 
+def resolve(url: str, target: str) -> str | None:
+    """The URL that ``target`` means on the page ``url``; absolute ones and the page's scheme stay as they are written."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target
+    try:
+        scheme = url.partition(":")[0]
+        return scheme + urljoin(url, target)[len(scheme):]
+    except ValueError:  # a host that is none
+        return None
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target``: the canonical URL and the refresh redirect that a page's head names, where it is another URL."""
     tag = lambda name, mark: F.regexp_extract("html", rf"(?is)<{name}\b[^>]*{mark}[^>]*>", 0)
     canonical = F.regexp_extract(tag("link", r"rel\s*=\s*[\"']?canonical"), r"(?is)href\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag("meta", r"http-equiv\s*=\s*[\"']?refresh"), r"(?is)url\s*=\s*[\"']?([^\"'\s>]+)", 1)
     links = pages.filter("html rlike '(?i)canonical|refresh'").select("url", F.explode(F.array(canonical, refresh)).alias("target"))
-    target = F.when(F.startswith("target", F.lit("//")), F.concat(F.substring_index("url", "//", 1), "target")).when(
-        F.startswith("target", F.lit("/")), F.concat(F.regexp_extract("url", r"^.*?://[^/?#]*", 0), "target")).otherwise(F.col("target"))
-    return links.withColumn("target", F.regexp_replace(target, "&amp;", "&")).filter("target like '%://%' and url is not null")
+    links = links.filter("target <> '' and url like '%://%'").withColumn("target", F.regexp_replace("target", "&amp;", "&"))
+
+    @F.pandas_udf("string")
+    def resolved(urls: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([resolve(u, t) for u, t in zip(urls, targets)], dtype=object)
+
+    return links.withColumn("target", resolved("url", "target")).filter("target like '%://%'")
 
 
 def judge(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

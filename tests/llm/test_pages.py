@@ -67,3 +67,12 @@ def test_rules_reach_equivalent_urls(spark):
                    4: ("o.net", "/2", None, "block"), 5: ("o.net", "/3", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
                    8: ("p.net", "/1", None, "allow"), 9: ("p.net", "/1", None, "allow"), 10: ("forg", "/es/", None, "allow")}
     assert urls.judge(pages.select("page_id", "url").limit(0), rules, urls.page_links(pages.limit(0))).count() == 0
+
+
+def test_relative_targets_are_links(spark):
+    url = "https://a.org/x/en/page?q=1"
+    cases = {"index.html": "https://a.org/x/en/index.html", "../de/page": "https://a.org/x/de/page", "?id=3": "https://a.org/x/en/page?id=3",
+             "/top": "https://a.org/top", "//b.org/c": "https://b.org/c", "http://b.org/d": "http://b.org/d"}
+    rows = [(url, f'<meta http-equiv="refresh" content="0; url={t}">') for t in cases] + [(url, "<p>no refresh</p>"), (None, '<link rel="canonical" href="x">')]
+    got = urls.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r["target"] for r in got) == sorted(cases.values())
