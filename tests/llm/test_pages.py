@@ -76,3 +76,8 @@ def test_relative_targets_are_links(spark):
     rows = [(url, f'<meta http-equiv="refresh" content="0; url={t}">') for t in cases] + [(url, "<p>no refresh</p>"), (None, '<link rel="canonical" href="x">')]
     got = urls.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
     assert sorted(r["target"] for r in got) == sorted(cases.values())
+
+
+def test_text_after_a_self_closed_drawing_stays():
+    text = "A long enough sentence about rivers, which says something. Then it says something more."
+    assert html.main_text(f'<article><svg class="icon"/><p>{text}</p><svg><path d="M0"/><text>drawn</text></svg></article>') == text
