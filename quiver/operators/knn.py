@@ -1,8 +1,8 @@
 """Exact k-nearest-neighbour join and exact rank positions.
 
-The query side is collected in blocks whose size is checked against a
-budget and broadcast; the collection is scanned once per block.  Each task
-keeps only the best ``k`` rows per query for its own split (a map-side
+The query side is broadcast if its checked size fits a budget; otherwise
+blocks of queries meet blocks of the collection in tasks of their own.  Each
+task keeps only the best ``k`` rows per query for its own split (a map-side
 top-k), so the shuffle that merges them carries ``splits x queries x k``
 rows, never ``queries x collection``.
 """
@@ -16,50 +16,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quiver.functions.scoring import count_better, keep_best, list_matrix, top_matches
 from quiver.functions.vector import DIM
 from quiver.operators.nearest import BROADCAST_BUDGET
 
+# Vectors per block where the query side is too large to broadcast.
+VECTORS_PER_BLOCK = 200_000
+
+
+def _query_arrays(tbl: pa.Table, dim: int):
+    """``(ids, matrix, norms, k)`` of a table of queries."""
+    return (tbl.column("__qid").to_numpy(), list_matrix(tbl.column("__q"), dim), tbl.column("__qn").to_numpy(),
+            tbl.column("__k").to_numpy().astype(np.int64))
+
+
+def _local_topk(queries, batches, dim: int, highest_id_ties: bool, exclude_self: bool):
+    """The best ``k`` rows of some Arrow batches for every query: at most one batch."""
+    qids, qmat, qnorm, qk = queries
+    got_q, got_v, got_s = [], [], []
+    for b in batches:
+        if b.num_rows == 0 or len(qids) == 0:
+            continue
+        v = list_matrix(b.column("__v"), dim)
+        vid = b.column("__id").to_numpy(zero_copy_only=False)
+        vn = b.column("__n").to_numpy(zero_copy_only=False)
+        key = -vid if highest_id_ties else vid
+        extra = 1 if exclude_self else 0
+        qi, ci, sc, _ = top_matches(qmat, v, key, qk + extra, "cos", qnorm, vn)
+        if exclude_self:
+            keep = qids[qi] != vid[ci]
+            qi, ci, sc = qi[keep], ci[keep], sc[keep]
+        got_q.append(qi)
+        got_v.append(vid[ci])
+        got_s.append(sc)
+        if sum(len(x) for x in got_q) > 4 * len(qids) * max(1, int(qk.max())):
+            got_q, got_v, got_s = _shrink(got_q, got_v, got_s, qk, highest_id_ties)
+    if got_q:
+        (qi,), (vi,), (sc,) = _shrink(got_q, got_v, got_s, qk, highest_id_ties)
+        yield pa.RecordBatch.from_arrays([pa.array(qids[qi]), pa.array(vi), pa.array(sc), pa.array(qk[qi])],
+                                         names=["query_id", "vec_id", "score", "__k"])
+
+
+def _score_all(few: DataFrame, vectors: DataFrame, key: str, row_bytes: int, budget_bytes: int, arrays, score, schema) -> DataFrame:
+    """``score(arrays(table of few rows), batches of vectors)`` over every pair of a row in ``few`` and a vector.
+
+    ``few`` is broadcast where it fits the budget, and the vectors are scored
+    where they are read. Beyond it both sides are dealt into blocks, and each
+    pair of blocks is one task of its own; nothing passes through the driver.
+    """
+    n = few.count()
+    if n * row_bytes <= budget_bytes:
+        shared = few.sparkSession.sparkContext.broadcast(arrays(few.toArrow()))
+        return vectors.mapInArrow(lambda batches: score(shared.value, batches), schema)
+    blocks = math.ceil(n * row_bytes / budget_bytes)
+    vector_blocks = max(1, math.ceil(vectors.count() / VECTORS_PER_BLOCK))
+
+    def dealt(df: DataFrame, column: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
+        return df.withColumn(own, F.pmod(F.xxhash64(column), F.lit(n_own)).cast("int")).withColumn(other, every)
+
+    left = dealt(few, key, "__qb", blocks, "__vb", vector_blocks).groupBy("__qb", "__vb")
+    right = dealt(vectors, "__id", "__vb", vector_blocks, "__qb", blocks).groupBy("__qb", "__vb")
+    empty = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema])
+
+    def block(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = list(score(arrays(queries), rows.to_batches())) if queries.num_rows and rows.num_rows else []
+        return pa.Table.from_batches(found).cast(empty) if found else empty.empty_table()
 
-def _blocks(df: DataFrame, key: str, row_bytes: int, budget_bytes: int):
-    """Split ``df`` into blocks that each fit the broadcast budget."""
-    n = df.count()
-    n_blocks = max(1, math.ceil(n * row_bytes / budget_bytes))
-    if n_blocks == 1:
-        return [df]
-    blk = F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks))
-    return [df.where(blk == b) for b in range(n_blocks)]
-
-
-def _local_topk(bc, dim: int, highest_id_ties: bool, exclude_self: bool):
-    def run(batches):
-        qids, qmat, qnorm, qk = bc.value
-        got_q, got_v, got_s = [], [], []
-        for b in batches:
-            if b.num_rows == 0 or len(qids) == 0:
-                continue
-            v = list_matrix(b.column("__v"), dim)
-            vid = b.column("__id").to_numpy(zero_copy_only=False)
-            vn = b.column("__n").to_numpy(zero_copy_only=False)
-            key = -vid if highest_id_ties else vid
-            extra = 1 if exclude_self else 0
-            qi, ci, sc, _ = top_matches(qmat, v, key, qk + extra, "cos", qnorm, vn)
-            if exclude_self:
-                keep = qids[qi] != vid[ci]
-                qi, ci, sc = qi[keep], ci[keep], sc[keep]
-            got_q.append(qi)
-            got_v.append(vid[ci])
-            got_s.append(sc)
-            if sum(len(x) for x in got_q) > 4 * len(qids) * max(1, int(qk.max())):
-                got_q, got_v, got_s = _shrink(got_q, got_v, got_s, qk, highest_id_ties)
-        if not got_q:
-            return
-        got_q, got_v, got_s = _shrink(got_q, got_v, got_s, qk, highest_id_ties)
-        qi, vi, sc = got_q[0], got_v[0], got_s[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(qids[qi]), pa.array(vi), pa.array(sc)], names=["query_id", "vec_id", "score"])
-    return run
+    return left.cogroup(right).applyInArrow(block, schema)
 
 
 def _shrink(got_q, got_v, got_s, qk, highest_id_ties):
@@ -92,45 +118,41 @@ def exact_topk(
     the lowest vec_id (or the highest with ``highest_id_ties``).  With
     ``exclude_self`` a vector never matches the query of the same id.
     """
-    spark = queries.sparkSession
     q = queries.select(F.col(query_id).alias("__qid"), F.col(query).alias("__q"),
                        F.col(query_norm).alias("__qn"), F.col(k_col).cast("int").alias("__k"))
     v = vectors.select(F.col(vec_id).alias("__id"), F.col(vec).alias("__v"), F.col(vec_norm).alias("__n"))
-    schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
-                           T.StructField("score", T.DoubleType())])
-    parts = []
-    for block in _blocks(q, "__qid", dim * 8 + 32, budget_bytes):
-        tbl = block.toArrow()
-        qids = tbl.column("__qid").to_numpy()
-        qmat = list_matrix(tbl.column("__q"), dim)
-        qnorm = tbl.column("__qn").to_numpy()
-        qk = tbl.column("__k").to_numpy().astype(np.int64)
-        bc = spark.sparkContext.broadcast((qids, qmat, qnorm, qk))
-        part = v.mapInArrow(_local_topk(bc, dim, highest_id_ties, exclude_self), schema)
-        parts.append(part.join(F.broadcast(block.select(F.col("__qid").alias("query_id"), "__k")), "query_id"))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
+    schema = T.StructType.fromDDL("query_id long, vec_id long, score double, __k long")
+
+    def score(arrays, batches):
+        return _local_topk(arrays, batches, dim, highest_id_ties, exclude_self)
+
+    allp = _score_all(q, v, "__qid", dim * 8 + 32, budget_bytes, lambda tbl: _query_arrays(tbl, dim), score, schema)
     tie = F.col("vec_id").desc() if highest_id_ties else F.col("vec_id").asc()
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), tie)
     return (allp.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("__k"))
             .select(F.col("query_id").alias(query_id), "rank", "vec_id", "score"))
 
 
-def _local_counts(bc, dim: int):
-    def run(batches):
-        t_q, t_s, t_id, qmat, qnorm, t_qid = bc.value
-        total = np.zeros(len(t_q), dtype=np.int64)
-        for b in batches:
-            if b.num_rows == 0 or len(t_q) == 0:
-                continue
-            v = list_matrix(b.column("__v"), dim)
-            vid = b.column("__id").to_numpy(zero_copy_only=False)
-            vn = b.column("__n").to_numpy(zero_copy_only=False)
-            total += count_better(v, vid, vn, qmat, qnorm, t_q, t_s, t_id)
-        yield pa.RecordBatch.from_arrays([pa.array(t_qid), pa.array(t_id), pa.array(total)],
-                                         names=["query_id", "vec_id", "n_better"])
-    return run
+def _target_arrays(tbl: pa.Table, dim: int):
+    """Targets as ``(query index, score, vec_id, query matrix, query norms, query_id)``, each query's vector held once."""
+    t_qid = tbl.column("query_id").to_numpy()
+    _, first, t_q = np.unique(t_qid, return_index=True, return_inverse=True)
+    qmat = list_matrix(tbl.column("query"), dim)[first]
+    return (t_q.astype(np.int64), tbl.column("score").to_numpy(), tbl.column("vec_id").to_numpy(), qmat,
+            tbl.column("qnorm").to_numpy()[first], t_qid)
+
+
+def _local_counts(targets, batches, dim: int):
+    t_q, t_s, t_id, qmat, qnorm, t_qid = targets
+    total = np.zeros(len(t_q), dtype=np.int64)
+    for b in batches:
+        if b.num_rows == 0 or len(t_q) == 0:
+            continue
+        v = list_matrix(b.column("__v"), dim)
+        vid = b.column("__id").to_numpy(zero_copy_only=False)
+        vn = b.column("__n").to_numpy(zero_copy_only=False)
+        total += count_better(v, vid, vn, qmat, qnorm, t_q, t_s, t_id)
+    yield pa.RecordBatch.from_arrays([pa.array(t_qid), pa.array(t_id), pa.array(total)], names=["query_id", "vec_id", "n_better"])
 
 
 def true_positions(
@@ -150,24 +172,10 @@ def true_positions(
     and a lower vec_id.  Each task counts for its own split and the partial
     counts are summed, so no task ever holds a whole ranking.
     """
-    spark = targets.sparkSession
     v = vectors.select(F.col("vec_id").alias("__id"), F.col("embedding").alias("__v"), F.col("norm").alias("__n"))
-    schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
-                           T.StructField("n_better", T.LongType())])
-    tq = targets.join(queries.select("query_id", "query", "qnorm"), "query_id")
-    parts = []
-    for block in _blocks(tq, "query_id", dim * 8 + 64, budget_bytes):
-        tbl = block.select("query_id", "vec_id", "score", "query", "qnorm").toArrow()
-        t_qid = tbl.column("query_id").to_numpy()
-        t_id = tbl.column("vec_id").to_numpy()
-        t_s = tbl.column("score").to_numpy()
-        uq, first, t_q = np.unique(t_qid, return_index=True, return_inverse=True)
-        qmat = list_matrix(tbl.column("query"), dim)[first] if len(t_qid) else np.zeros((0, dim))
-        qnorm = tbl.column("qnorm").to_numpy()[first] if len(t_qid) else np.zeros(0)
-        bc = spark.sparkContext.broadcast((t_q.astype(np.int64), t_s, t_id, qmat, qnorm, t_qid))
-        parts.append(v.mapInArrow(_local_counts(bc, dim), schema))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
+    tq = targets.join(queries.select("query_id", "query", "qnorm"), "query_id").select("query_id", "vec_id", "score", "query", "qnorm")
+    allp = _score_all(tq, v, "query_id", dim * 8 + 64, budget_bytes, lambda tbl: _target_arrays(tbl, dim),
+                      lambda arrays, batches: _local_counts(arrays, batches, dim),
+                      T.StructType.fromDDL("query_id long, vec_id long, n_better long"))
     counts = allp.groupBy("query_id", "vec_id").agg(F.sum("n_better").alias("true_pos"))
     return targets.join(counts, ["query_id", "vec_id"]).select("query_id", "vec_id", "true_pos", "score")

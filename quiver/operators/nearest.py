@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from quiver.functions.scoring import list_matrix, top_matches
 from quiver.functions.vector import DIM
+from quiver.session import materialize
 
 # Default ceiling for anything collected to the driver and broadcast.
 BROADCAST_BUDGET = 128 * 1024 * 1024
@@ -164,11 +165,16 @@ def _broadcast_pass(points, centers, vec, center_id, center_vec, keep, k, k_col,
 
 def _blocked(points, centers, n_centers, vec, center_id, center_vec, keep, k, k_col, metric, score,
              rank, dim, center_type, budget_bytes):
-    """Centres beyond the budget: one broadcast pass per block, then the best ``k`` per row."""
+    """Centres beyond the budget: one broadcast pass per block, then the best ``k`` per row.
+
+    Rows get a number of their own, fixed by writing them, since several may be equal in all of ``keep``.
+    """
+    needed = dict.fromkeys(keep + [vec] + ([k_col] if k_col else []))
+    points = materialize(points.select(*needed, F.monotonically_increasing_id().alias("__row")))
     n_blocks = math.ceil(n_centers * dim * 8 / budget_bytes)
     blk = F.pmod(F.xxhash64(F.col(center_id)), F.lit(n_blocks))
     # Each block pass carries the per-row k along, for the final cut across blocks.
-    carry = keep + [k_col] if k_col and k_col not in keep else keep
+    carry = [*keep, *([k_col] if k_col and k_col not in keep else []), "__row"]
     parts = []
     for b in range(n_blocks):
         part = centers.where(blk == b)
@@ -178,11 +184,10 @@ def _blocked(points, centers, n_centers, vec, center_id, center_vec, keep, k, k_
     for p in parts[1:]:
         allp = allp.unionByName(p)
     order = F.col(score).desc() if metric == "cos" else F.col(score).asc()
-    w = Window.partitionBy(*keep).orderBy(order, F.col(center_id).asc())
+    w = Window.partitionBy("__row").orderBy(order, F.col(center_id).asc())
     limit = F.col(k_col) if k_col else F.lit(k)
-    out = allp.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= limit).drop("__blk_rank")
-    if carry is not keep:
-        out = out.drop(k_col)
+    out = allp.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= limit)
+    out = out.drop("__blk_rank", *[c for c in carry if c not in keep])
     if rank:
         return out.withColumnRenamed("__rk", rank)
     return out.drop("__rk")

@@ -23,6 +23,14 @@ def test_assign_blocked_equals_broadcast(coll):
     assert _rows(narrow, ["vec_id", "cell_id", "score"]) == _rows(wide, ["vec_id", "cell_id", "score"])
 
 
+def test_equal_rows_stay_apart_on_the_blocked_path(coll):
+    vectors = coll.valid.select("embedding").limit(40)
+    twice = vectors.unionByName(vectors)
+    wide = ivf.assign_cells(twice, coll.centroids, keep=["embedding"])
+    narrow = ivf.assign_cells(twice, coll.centroids, keep=["embedding"], budget_bytes=2_000)
+    assert narrow.count() == 80 and _rows(narrow, ["cell_id", "score"]) == _rows(wide, ["cell_id", "score"])
+
+
 def test_encode_cogrouped_equals_broadcast(coll):
     a = ivf.assign_cells(coll.valid, coll.centroids, keep=["vec_id", "embedding"])
     wide = ivf.encode(a, coll.codewords)
