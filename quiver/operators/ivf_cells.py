@@ -11,6 +11,9 @@ hash of vec_id, each with a copy of the codebook; one with more queries than
 ``queries_per_part`` into parts by a hash of query_id.  A piece then emits its
 whole local shortlist; the global shortlist of the cell is the best of the
 pieces' shortlists, taken by a window afterwards.
+
+Queries may name the load batches whose rows they want (a column ``batches``).
+Other rows then take no place in the query's shortlists.
 """
 
 from __future__ import annotations
@@ -41,6 +44,18 @@ _OUT = T.StructType([
 ])
 
 
+def _wanted_rows(batches: pa.ChunkedArray, row_batches: np.ndarray) -> np.ndarray:
+    """Which rows each query may return, as a (queries, rows) mask: those of the batches it lists."""
+    lists = batches.combine_chunks()
+    known, row_at = np.unique(row_batches, return_inverse=True)
+    query = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    named = lists.flatten().to_numpy()
+    at = np.minimum(np.searchsorted(known, named), len(known) - 1)
+    wanted = np.zeros((len(lists), len(known)), bool)
+    wanted[query[known[at] == named], at[known[at] == named]] = True
+    return wanted[:, row_at]
+
+
 def _cell_kernel(dim: int, query_bc=None):
     """Per (cell, piece) search; query vectors come with the rows or, when broadcast, by id."""
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -73,6 +88,10 @@ def _cell_kernel(dim: int, query_bc=None):
         keep = p_widx >= 0
         p_ids, p_widx, p_mat, p_norm = p_ids[keep], p_widx[keep], p_mat[keep], p_norm[keep]
         n_p = len(p_ids)
+        if n_p == 0:
+            return empty
+        filtered = "batches" in left.column_names
+        p_batch = posts.column("batch_id").to_numpy()[order][keep] if filtered else None
         q_ids = left.column("query_id").to_numpy()
         q_rank = left.column("probe_rank").to_numpy()
         q_k = left.column("top_k").to_numpy().astype(np.int64)
@@ -92,7 +111,11 @@ def _cell_kernel(dim: int, query_bc=None):
             # Exact scores of every (query, codeword) pair: the shortlist order depends on ties.
             a = grid_cosine(q_mat[s:e], w_mat, q_norm[s:e], w_norm)[:, p_widx]
             lim = np.minimum(q_lim[s:e], n_p)
-            smax = int(lim.max())
+            if filtered:
+                wanted = _wanted_rows(left.column("batches").slice(s, e - s), p_batch)
+                a = np.where(wanted, a, -np.inf)
+                lim = np.minimum(lim, wanted.sum(axis=1))
+            smax = max(1, int(lim.max()))
             # Postings are in vec_id order, so a stable sort breaks score ties by lowest vec_id.
             top = np.argsort(-a, axis=1, kind="stable")[:, :smax]
             rows = np.repeat(np.arange(e - s), smax)
@@ -147,6 +170,8 @@ def cell_candidates(queries: DataFrame, posts, centroids: DataFrame, codewords:
 
     ``posts`` are postings, or a function from a table of cells to
     ``(postings, sizes)`` of those cells, so that no other cell is encoded.
+    Queries with a column ``batches`` get rows of those batches alone, which
+    needs ``batch_id`` in the postings.
     Output: ``(query_id, cell_id, probe_rank, vec_id, approx_score, score,
     top_k)``; every row of a query's true top ``k`` is among them.
     """
@@ -179,6 +204,9 @@ def cell_candidates(queries: DataFrame, posts, centroids: DataFrame, codewords:
         query_bc = queries.sparkSession.sparkContext.broadcast(
             (ids[order], mat, tbl.column("qnorm").to_numpy()[order]))
         q_cols = ["query_id", "top_k"]
+    row_cols = []
+    if "batches" in queries.columns:
+        q_cols, row_cols = [*q_cols, "batches"], ["batch_id"]
     left = (probes.select("query_id", "cell_id", "probe_rank")
             .join(queries.select(*q_cols), "query_id")
             .join(F.broadcast(pieces), "cell_id")
@@ -189,13 +217,13 @@ def cell_candidates(queries: DataFrame, posts, centroids: DataFrame, codewords:
     p_side = (coded.join(F.broadcast(pieces), "cell_id")
               .select("cell_id", F.pmod(F.xxhash64("vec_id"), F.col("__pieces")).cast("int").alias("__piece"), parts,
                       F.lit(0).alias("__kind"), F.col("vec_id").alias("__id"), F.col("code").alias("__code"),
-                      F.col("embedding").alias("__v"), F.col("norm").alias("__n")))
+                      F.col("embedding").alias("__v"), F.col("norm").alias("__n"), *row_cols))
     w_side = (ivf.usable_codewords(codewords, dim).join(F.broadcast(pieces), "cell_id")
               .withColumn("__piece", F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)))
               .select("cell_id", "__piece", parts,
                       F.lit(1).alias("__kind"), F.col("code").cast("long").alias("__id"),
                       F.col("code").alias("__code"), F.col("codeword").alias("__v"),
-                      F.lit(None).cast("double").alias("__n")))
+                      F.lit(None).cast("double").alias("__n"), *[F.lit(None).cast("long").alias(c) for c in row_cols]))
     right = p_side.unionByName(w_side)
     # The co-group is compute-heavy per byte, so it gets an explicit task count that adaptive
     # execution will not coalesce away: several tasks per core, enough for every (cell, piece).

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,13 +98,18 @@ class Collection:
         p.select(*POSTING_COLUMNS).hint("rebalance", "cell_id").write.mode(mode).partitionBy("cell_id").parquet(path)
         return Collection(self.spark, self.data_dir, self.dim, self.budget, postings_dir=path)
 
-    def postings_in(self, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def postings_in(self, cells: DataFrame, batches: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Postings of the rows in ``cells(cell_id)`` and the number ``__n`` of them per cell.
 
         Stored postings are read for those cells alone.  Otherwise every row
         is assigned to its cell, but only rows of ``cells`` are encoded, and
-        nothing is written.
+        nothing is written.  With ``batches(batch_id)``, only rows of those
+        load batches are returned, each with its ``batch_id``.
         """
+        rows, extra = self.valid, []
+        if batches is not None:
+            rows, extra = rows.join(batches, "batch_id", "left_semi"), ["batch_id"]
+
         def only(df: DataFrame) -> DataFrame:
             return df.join(F.broadcast(cells), "cell_id", "left_semi")
 
@@ -115,16 +120,24 @@ class Collection:
         elif "postings" in self.__dict__:
             posts = assigned = only(self.postings)
         else:
-            assigned = only(ivf.assign_cells(self.valid, self.centroids, keep=["vec_id", "embedding", "norm"], dim=self.dim,
+            assigned = only(ivf.assign_cells(rows, self.centroids, keep=["vec_id", "embedding", "norm", *extra], dim=self.dim,
                                              budget_bytes=self.budget).withColumnRenamed("score", "cell_score"))
-            posts = ivf.encode(assigned, self.codewords, keep=["vec_id", "cell_id", "cell_score", "embedding", "norm"],
+            posts = ivf.encode(assigned, self.codewords, keep=["vec_id", "cell_id", "cell_score", "embedding", "norm", *extra],
                                dim=self.dim, budget_bytes=self.budget)
+        if extra and "batch_id" not in posts.columns:  # stored postings don't say which batch a row is from
+            posts = assigned = posts.join(rows.select("vec_id", "batch_id"), "vec_id")
         return posts, assigned.groupBy("cell_id").agg(F.count(F.lit(1)).alias("__n"))
 
     def ann(self, queries: DataFrame, n_probe: int | None = None, shortlist: int | None = None) -> DataFrame:
-        """Approximate search of valid ``queries`` against the stored index."""
+        """Approximate search of valid ``queries`` against the stored index.
+
+        A query with a column ``batches ARRAY<BIGINT>`` gets rows of those load batches alone.
+        """
         from quiver.operators.ivf_cells import ann_search
-        return ann_search(queries, self.postings_in, self.centroids, self.codewords, self.n_valid,
+        posts = self.postings_in
+        if "batches" in queries.columns:
+            posts = partial(posts, batches=queries.select(F.explode("batches").alias("batch_id")).distinct())
+        return ann_search(queries, posts, self.centroids, self.codewords, self.n_valid,
                           self.n_cells, n_probe, shortlist, self.dim, self.budget)
 
     def exact(self, queries: DataFrame, highest_id_ties: bool = False) -> DataFrame:

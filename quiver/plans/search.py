@@ -51,6 +51,50 @@ def ann_batch_search(spark: SparkSession, data_dir: str, output: str | None = No
     return spark.read.parquet(out)
 
 
+def _batch_queries(c: Collection) -> DataFrame:
+    """Answerable queries that name load batches, with the distinct ``batches`` they may return rows from."""
+    chosen = c.table("query_batches").groupBy("query_id").agg(F.collect_set("batch_id").alias("batches"))
+    return c.valid_queries.join(chosen, "query_id")
+
+
+def _filtered_report(c: Collection, queries: DataFrame, results: DataFrame) -> DataFrame:
+    per_batch = c.valid.groupBy("batch_id").agg(F.count(F.lit(1)).alias("__n"))
+    allowed = (queries.select("query_id", F.explode("batches").alias("batch_id")).join(per_batch, "batch_id")
+               .groupBy("query_id").agg(F.sum("__n").alias("allowed_rows")))
+    found = results.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"))
+    out = queries.select("query_id", "top_k").join(allowed, "query_id", "left").join(found, "query_id", "left")
+    return out.fillna(0, ["allowed_rows", "found"])
+
+
+def ann_search_filtered(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Approximate top-k among the rows of the load batches that each query names in ``query_batches``.
+
+    Cells are probed as in :func:`ann_batch_search`, but only rows of the
+    query's batches compete for the shortlists, so that other rows can't push
+    them out.  Queries without batches give no rows.  Writes ``results`` and a
+    ``report`` of what each query asked for, could get and got to ``output``
+    (a new folder under the checkpoint folder by default).
+    """
+    c = Collection(spark, data_dir)
+    queries = materialize(_batch_queries(c))
+    out = output or c.scratch("filtered-search")
+    c.ann(queries).write.parquet(f"{out}/results")
+    results = spark.read.parquet(f"{out}/results")
+    _filtered_report(c, queries, results).write.parquet(f"{out}/report")
+    return results
+
+
+def filtered_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query that names load batches: ``top_k``, valid rows in those batches, and rows that the search found.
+
+    Shows where a filter leaves too little in the probed cells: ``found`` below both other numbers.
+    """
+    c = Collection(spark, data_dir)
+    out = c.scratch("filtered-search")
+    ann_search_filtered(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/report")
+
+
 def _check_single(query, k: int, dim: int):
     if k is None or int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -168,7 +212,7 @@ def score_regret(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("__ex") - F.col("__an")).alias("kth_gap"))
 
 
-def _precision(ex: DataFrame, an: DataFrame, queries: DataFrame, by: list[str] | None = None) -> DataFrame:
+def precision_against(ex: DataFrame, an: DataFrame, queries: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per query (and ``by``): approximate rows, common ids and precision against exact."""
     by = by or []
     keys = by + ["query_id"]
@@ -188,7 +232,7 @@ def compare_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query, precision at k of approximate against exact search, common ids counted."""
     c = Collection(spark, data_dir)
     ex, an = _both(c)
-    out = _precision(ex, an, c.valid_queries)
+    out = precision_against(ex, an, c.valid_queries)
     return out.select("query_id", "top_k", F.col("n_ann").cast("int").alias("n_ann"),
                       F.col("n_common").cast("int").alias("n_common"), "precision")
 
@@ -223,7 +267,7 @@ def precision_by_nprobe(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_probe", F.explode(F.filter(curve, lambda n: F.col("probe_rank") <= F.least(n, F.lit(c.n_cells)))))
     an = ivf.best_k(per_n, by=["n_probe"])
     ex = c.exact(q)
-    prec = _precision(ex, an, q, by=["n_probe"])
+    prec = precision_against(ex, an, q, by=["n_probe"])
     return (prec.groupBy("n_probe").agg(F.count(F.lit(1)).alias("queries"),
                                         F.avg("precision").alias("mean_precision"),
                                         F.avg("n_ann").cast("double").alias("mean_returned")))
@@ -247,6 +291,27 @@ WITH {_S.postings_ctes()},
 SELECT query_id, rank::INTEGER AS rank, vec_id, score FROM ann
 """
 
+_BATCH_ROWS = """JOIN vec_rows r ON r.vec_id = post.vec_id
+  JOIN (SELECT DISTINCT query_id, batch_id FROM query_batches) b ON b.query_id = probes.query_id AND b.batch_id = r.batch_id"""
+
+ANN_SEARCH_FILTERED_SQL = f"""
+WITH {_S.postings_ctes()},
+{_S.probes_ctes()},
+{_S.ann_ctes(_BATCH_ROWS)}
+SELECT query_id, rank::INTEGER AS rank, vec_id, score FROM ann
+"""
+
+FILTERED_SEARCH_REPORT_SQL = f"""
+WITH {_S.postings_ctes()},
+{_S.probes_ctes()},
+{_S.ann_ctes(_BATCH_ROWS)},
+b AS (SELECT DISTINCT query_id, batch_id FROM query_batches)
+SELECT query_id, top_k,
+       (SELECT count(*) FROM b JOIN vec_rows r USING (batch_id) JOIN v USING (vec_id) WHERE b.query_id = q.query_id) AS allowed_rows,
+       (SELECT count(*) FROM ann WHERE ann.query_id = q.query_id) AS found
+FROM q WHERE query_id IN (SELECT query_id FROM b)
+"""
+
 PROBE_CELLS_SQL = f"""
 WITH v AS ({_S.valid_rows()}),
 cn AS ({_S.centroids()}),
@@ -276,7 +341,7 @@ def sampled_recall_estimate(spark: SparkSession, data_dir: str, k: int = 10, q:
         raise ValueError(f"k must be at least 1, got {k}")
     c = Collection(spark, data_dir)
     sample = materialize(_self_queries(draw_without_replacement(c.valid, q, seed), k))
-    prec = _precision(c.exact(sample), c.ann(sample), sample)
+    prec = precision_against(c.exact(sample), c.ann(sample), sample)
     return prec.agg(F.count(F.lit(1)).alias("sampled"), F.avg("precision").alias("est_precision"))
 
 

@@ -102,12 +102,15 @@ pr AS (
 probes AS (SELECT pr.* FROM pr JOIN q USING (query_id) WHERE pr.probe_rank <= q.n_probe)"""
 
 
-def ann_ctes() -> str:
-    """CTE ``ann`` (query_id, rank, vec_id, score) of approximate search; needs the CTEs above."""
+def ann_ctes(only: str = "") -> str:
+    """CTE ``ann`` (query_id, rank, vec_id, score) of approximate search; needs the CTEs above.
+
+    ``only`` may join further tables that limit the rows of each query.
+    """
     return f"""
 sc AS (
   SELECT probes.query_id, post.cell_id, post.vec_id, {cos('q.e', 'q.n', 'cw.e', 'cw.n')} AS approx_score
-  FROM probes JOIN post USING (cell_id) JOIN cw USING (cell_id, code) JOIN q USING (query_id)
+  FROM probes JOIN post USING (cell_id) JOIN cw USING (cell_id, code) JOIN q USING (query_id) {only}
 ),
 sl AS (
   SELECT sc.*, row_number() OVER (PARTITION BY query_id, cell_id ORDER BY approx_score DESC, vec_id) AS pos

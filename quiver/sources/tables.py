@@ -80,10 +80,13 @@ EMBEDDINGS = T.StructType(
     ]
 )
 
+QUERY_BATCHES = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+
 SCHEMAS = {
     "vec_rows": VEC_ROWS,
     "vec_inserts": VEC_INSERTS,
     "query_vecs": QUERY_VECS,
+    "query_batches": QUERY_BATCHES,
     "search_log": SEARCH_LOG,
     "ivf_centroids": IVF_CENTROIDS,
     "ivf_codewords": IVF_CODEWORDS,
