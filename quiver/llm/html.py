@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html import unescape
 
@@ -19,13 +19,21 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 #: Elements that run inside a line and so don't end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr img".split())
+#: Elements that end at the next one of their kind, and those that may hold another one inside.
+CLOSES_ITSELF = frozenset("p li td tr dt dd option".split())
+HOLDERS = frozenset("ul ol table dl div section article".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and words in class, id or role that mark boilerplate; the same for content.
+#: Elements that mark boilerplate, and words that do in class, id or role.
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu button dialog head".split())
 BOILERPLATE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer "
-    "disqus footer gdpr header login menu modal nav navbar navigation newsletter notice notification popup promo promoted promotion "
-    "related reply replies respond rail search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert".split())
+    "ad ads adv advert advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr "
+    "login modal nav navbar navigation newsletter popup promo promoted promotion replies respond sidebar signup sponsor sponsored subscribe toolbar".split())
+#: Words that often mark boilerplate, but also stand in the names of content.
+DOUBTFUL_WORDS = frozenset(
+    "alert banner disclaimer header menu notice notification rail related reply search share sharing social widget".split())
+#: A name that begins so tells what an element has or does, not what it is.
+_MODIFIER = re.compile(r"(?:has|no|with|without|is|hide|show)[-_]")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content entry main post story body".split())
 _WORD = re.compile(r"[a-z]+")
@@ -33,67 +41,91 @@ _WORD = re.compile(r"[a-z]+")
 NEAR, SIBLING, MARKED = 4, 6, 1
 
 
+@dataclass(frozen=True)
+class Element:
+    """An open element and what it and those around it say about text inside."""
+
+    tag: str = ""
+    number: int = 0
+    parent: int = 0
+    boilerplate: bool = False
+    doubtful: bool = False
+    content: bool = False
+    heading: bool = False
+    link: bool = False
+
+    def inner(self, tag: str, attributes: str, number: int) -> Element:
+        """The element ``tag`` opened inside this one; inline elements belong to the block around them."""
+        names = [n for key, *value in _ATTRIBUTE.findall(attributes) for n in "".join(value).lower().split()
+                 if not _MODIFIER.match(n) and not (tag in _HEADINGS and key.lower() == "id")]
+        words = set() if tag in ("html", "body") else set(_WORD.findall(" ".join(names)))
+        named = tag in CONTENT_TAGS and bool(words & CONTENT_WORDS)
+        bad = tag in BOILERPLATE_TAGS or tag == "header" and not self.content or bool(words & BOILERPLATE_WORDS) and not named
+        block = (self.number, self.parent) if tag in INLINE else (number, self.number)
+        return Element(tag, *block, self.boilerplate or bad, self.doubtful or bool(words & DOUBTFUL_WORDS) and not named,
+                       self.content or tag in CONTENT_TAGS or bool(words & CONTENT_WORDS), self.heading or tag in ("h1", "h2", "h3"), self.link or tag == "a")
+
+
 @dataclass
 class Block:
     """A run of text without a block element inside."""
 
     text: str
-    path: tuple[int, ...]
-    boilerplate: bool
-    content: bool
-    heading: bool
+    element: Element
     linked: float
 
+    @property
+    def marked(self) -> bool:
+        return self.element.boilerplate or self.element.doubtful
+
     def cost(self) -> int:
         """How much dearer the label boilerplate is than content; negative for likely boilerplate."""
-        if self.boilerplate:
+        if self.element.boilerplate:
             return -100
-        score = 20 if self.content else -2
+        score = (20 if self.element.content else -2) - 25 * self.element.doubtful
         score += min(12, len(self.text) // 16) + 3 * min(3, sum(map(self.text.count, ".!?")))
-        score += 4 * self.heading - int(30 * self.linked)
+        score += 4 * self.element.heading - int(30 * self.linked)
         return score
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with what their elements say about them."""
     out: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = []
+    stack, open_tags = [Element()], Counter()
     parts: list[tuple[str, bool]] = []
-    number = 0
 
     def flush():
         text = " ".join(unescape("".join(p for p, _ in parts)).split())
         if text:
             linked = sum(len(p) for p, a in parts if a) / max(1, sum(len(p) for p, _ in parts))
-            out.append(Block(text, tuple(n for t, n, *_ in stack if t not in INLINE), any(b for *_, b, _ in stack),
-                             any(c for *_, c in stack), any(t in ("h1", "h2", "h3") for t, *_ in stack), linked))
+            out.append(Block(text, stack[-1], linked))
         parts.clear()
 
-    for m in _TOKEN.finditer(html):
+    def close(tag: str, within: frozenset[str] = frozenset()):
+        """Close the innermost ``tag`` and all inside it, unless an element of ``within`` stands between."""
+        if open_tags[tag]:
+            at = len(stack) - 1
+            while stack[at].tag != tag:
+                if stack[at].tag in within:
+                    return
+                at -= 1
+            open_tags.subtract(e.tag for e in stack[at:])
+            del stack[at:]
+
+    for number, m in enumerate(_TOKEN.finditer(html), 1):
         if m["text"] is not None:
-            parts.append((m["text"], any(t == "a" for t, *_ in stack)))
+            parts.append((m["text"], stack[-1].link))
         elif m["tag"]:
             tag = m["tag"].lower()
             if tag not in INLINE:
                 flush()
             if m["close"]:
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if at is not None:
-                    del stack[at:]
-                continue
-            if tag in VOID or m["attrs"].endswith("/"):
-                continue
-            if tag in ("p", "li", "td", "tr", "dt", "dd", "option"):  # these close an open one of their kind
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if at is not None and not any(t in ("ul", "ol", "table", "dl", "div", "section", "article") for t, *_ in stack[at:]):
-                    del stack[at:]
-            words = set(_WORD.findall(" ".join("".join(a[1:]) for a in _ATTRIBUTE.findall(m["attrs"])).lower())) if m["attrs"] else set()
-            inside = any(c for *_, c in stack)
-            body = tag in ("html", "body")
-            bad = tag in BOILERPLATE_TAGS or tag == "header" and not inside or not body and bool(words & BOILERPLATE_WORDS and not (
-                words & CONTENT_WORDS and tag in CONTENT_TAGS))
-            number += 1
-            stack.append((tag, number, bad, not body and (tag in CONTENT_TAGS or bool(words & CONTENT_WORDS))))
+                close(tag)
+            elif tag not in VOID and not m["attrs"].endswith("/"):
+                if tag in CLOSES_ITSELF:
+                    close(tag, HOLDERS)
+                stack.append(stack[-1].inner(tag, m["attrs"], number))
+                open_tags[tag] += 1
     flush()
     return out
 
@@ -103,34 +135,55 @@ def minimum_cut(costs: list[int], edges: dict[tuple[int, int], int]) -> list[boo
 
     A positive cost is a capacity from the source, a negative one a capacity
     to the sink; ``edges`` are the capacities between two nodes, both ways.
+    Each search from the source is used for all its shortest paths at once.
     """
     n = len(costs)
     source, sink = n, n + 1
-    room: list[dict[int, int]] = [{} for _ in range(n + 2)]
+    head: list[int] = []
+    room: list[int] = []
+    arcs: list[list[int]] = [[] for _ in range(n + 2)]
+
+    def join(a: int, b: int, there: int, back: int):  # an arc and its opposite have numbers 2k and 2k + 1
+        arcs[a].append(len(head))
+        arcs[b].append(len(head) + 1)
+        head.extend((b, a))
+        room.extend((there, back))
+
     for i, c in enumerate(costs):
-        a, b = (source, i) if c > 0 else (i, sink)
-        if c:
-            room[a][b], room[b][a] = abs(c), 0
+        join(*((source, i) if c > 0 else (i, sink)), abs(c), 0)
     for (i, j), c in edges.items():
-        room[i][j] = room[j][i] = c
+        join(i, j, c, c)
     while True:
-        before, queue = {source: source}, deque([source])
-        while queue and sink not in before:
+        depth, queue = {source: 0}, deque([source])
+        while queue:
             i = queue.popleft()
-            for j, c in room[i].items():
-                if c and j not in before:
-                    before[j] = i
-                    queue.append(j)
-        if sink not in before:
-            return [i in before for i in range(n)]
-        path, j = [], sink
-        while j != source:
-            path.append((before[j], j))
-            j = before[j]
-        flow = min(room[i][j] for i, j in path)
-        for i, j in path:
-            room[i][j] -= flow
-            room[j][i] += flow
+            for k in arcs[i]:
+                if room[k] and head[k] not in depth:
+                    depth[head[k]] = depth[i] + 1
+                    queue.append(head[k])
+        if sink not in depth:
+            return [i in depth for i in range(n)]
+        tried, path, i = [0] * (n + 2), [], source
+        while True:
+            if i == sink:
+                flow = min(room[k] for k in path)
+                for k in path:
+                    room[k] -= flow
+                    room[k ^ 1] += flow
+                full = next(at for at, k in enumerate(path) if not room[k])
+                i = head[path[full] ^ 1]
+                del path[full:]
+            own = arcs[i]
+            while tried[i] < len(own) and not (room[own[tried[i]]] and depth.get(head[own[tried[i]]]) == depth[i] + 1):
+                tried[i] += 1
+            if tried[i] < len(own):
+                path.append(own[tried[i]])
+                i = head[path[-1]]
+            elif path:
+                i = head[path.pop() ^ 1]
+                tried[i] += 1
+            else:
+                break
 
 
 def main_text(html: str | None) -> str:
@@ -141,20 +194,23 @@ def main_text(html: str | None) -> str:
     all blocks at once.
     """
     found = blocks(html or "")
-    edges = {(i, i + 1): MARKED if a.boilerplate != b.boilerplate else NEAR + SIBLING * (a.path[:-1] == b.path[:-1])
+    edges = {(i, i + 1): MARKED if a.marked != b.marked else NEAR + SIBLING * (a.element.parent == b.element.parent)
              for i, (a, b) in enumerate(zip(found, found[1:]))}
-    last: dict = {}
+    last: dict[int, int] = {}
     for i, b in enumerate(found):
-        j = last.get(b.path[:-1])
+        j = last.get(b.element.parent)
         if j is not None and j < i - 1:
-            edges[j, i] = MARKED if b.boilerplate != found[j].boilerplate else SIBLING
-        last[b.path[:-1]] = i
+            edges[j, i] = MARKED if b.marked != found[j].marked else SIBLING
+        last[b.element.parent] = i
     keep = minimum_cut([b.cost() for b in found], edges)
     return " ".join(b.text for b, k in zip(found, keep) if k)
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``html`` replaced by ``text``, its main text; a column named ``text`` is replaced too."""
+    """``pages`` with ``html`` replaced by ``text``, its main text; a column named ``text`` is replaced too.
+
+    NULL and empty pages have an empty text.
+    """
     keep = [c for c in pages.columns if c not in ("html", "text")]
 
     def run(batches):

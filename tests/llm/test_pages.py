@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,26 @@ def test_main_text(main):
     assert html.main_text(PAGE.replace("</{main}>", f"</{main.split()[0]}>").replace("{main}", main)) == TEXT
 
 
+SENTENCES = "A long enough sentence about rivers, which says something. Then it says something more."
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar"><p>{}</p></div>', '<main class="no-sidebar"><p>{}</p></main>', '<div class="post with-share"><p>{}</p></div>',
+    '<article><section id="related-work"><p>{}</p></section></article>', '<article><h2 id="search">{}</h2></article>',
+    '<article><p>{}</p><div class="related"><a href=x>One other page</a> <a href=y>Two</a></div></article>',
+    '<div id="comments"><article>Made-up comment. It is long enough to look like text.</article></div><div class="share">Share</div><p>{}</p>'])
+def test_names_that_only_look_like_boilerplate(page):
+    assert html.main_text(page.format(SENTENCES)) == SENTENCES
+
+
+def test_long_pages_take_time_in_proportion():
+    cells = [f"cell {i} says this." for i in range(50_000)]
+    start = time.process_time()
+    assert html.main_text("<article><table>" + "".join(f"<tr><td>{c}" for c in cells)) == " ".join(cells)
+    assert html.main_text("<article>" + "<div>x " * 50_000).count("x") == 50_000
+    assert time.process_time() - start < 60
+
+
 def test_odd_pages(spark):
     for page, text in ((None, ""), ("", ""), ("<p>", ""), ("<!-- open", ""), ("<article>a < b", "a < b"), ("<article><p a='>'>x</article>", "x")):
         assert html.main_text(page) == text
@@ -79,5 +100,5 @@ def test_relative_targets_are_links(spark):
 
 
 def test_text_after_a_self_closed_drawing_stays():
-    text = "A long enough sentence about rivers, which says something. Then it says something more."
+    text = SENTENCES
     assert html.main_text(f'<article><svg class="icon"/><p>{text}</p><svg><path d="M0"/><text>drawn</text></svg></article>') == text
