@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 import uuid
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,12 +14,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.operators.ids import running_total
 from quiver.session import work_dir
 
 #: A file is closed when it has reached so many compressed bytes.
 FILE_BYTES = 16 << 20
-#: A writing task gets about so many payload bytes.
-TASK_BYTES = 64 << 20
+#: A shard, which one task writes, gets about so many payload bytes; less where that would give fewer than SHARDS.
+SHARD_BYTES, SHARDS = 64 << 20, 64
 #: Payloads from this size on are stored once.
 REVISIT_BYTES = 100
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -58,28 +60,44 @@ def plan_records(pages: DataFrame, copies: str) -> DataFrame:
     return keyed.join(first, "digest", "left").select("page_id", "url", "html", "digest", other.alias("refers_to"), "size")
 
 
+def shard_starts(pages: DataFrame) -> list:
+    """The smallest page of every shard but the first, in order: one for each ``SHARD_BYTES``, so always a short list.
+
+    Found from the exact sizes of all pages, so that it depends on the rows alone.
+    """
+    sizes = pages.filter("page_id is not null").groupBy("page_id").agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 1).alias("size"))
+    placed = running_total(sizes, ["page_id"], "size", out="before")
+    total = placed.agg(F.max(F.col("before") + F.col("size"))).first()[0] or 0
+    shard = F.floor(F.col("before") / max(1, min(SHARD_BYTES, total // SHARDS)))
+    return [r[0] for r in placed.groupBy(shard.alias("shard")).agg(F.min("page_id")).orderBy("shard").select("min(page_id)").collect()][1:]
+
+
 def write_archives(pages: DataFrame, out: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write ``pages(page_id, url, html)`` below ``out`` and return the manifest: ``file, records, bytes, sha256``.
 
-    Records are sorted by page over all files. A task writes under a
-    temporary name and renames a full file; names and bytes depend on the
-    rows alone, so a task that runs again replaces its files by equal ones.
+    Records are sorted by page over all files, with pages without an id
+    first. A task writes under a temporary name and renames a full file; names
+    and bytes depend on the rows alone, so any cluster writes the same
+    archives, and a task that runs again replaces its files by equal ones.
     The manifest is written last, and only files in it count.
     """
     planned = plan_records(pages, f"{out}/copies")
-    size = pages.select(F.sum(F.octet_length("html")).alias("n")).first()["n"] or 0
-    tasks = size // TASK_BYTES + pages.sparkSession.sparkContext.defaultParallelism
+    starts = shard_starts(pages)
+    shared = pages.sparkSession.sparkContext.broadcast(starts)
+
+    @F.arrow_udf("int")
+    def shard_of(ids: pa.Array) -> pa.Array:
+        return pa.array([0 if i is None else bisect_right(shared.value, i) for i in ids.to_pylist()], pa.int32())
 
     def run(batches):
         store, root = fs.FileSystem.from_uri(out)
-        task = TaskContext.get()
         store.create_dir(f"{root}/data")
-        number, buffer, records, done = 0, io.BytesIO(), 0, []
+        shard, number, buffer, records, done = 0, 0, io.BytesIO(), 0, []
 
         def close():
             nonlocal number, buffer, records
-            name, body = f"part-{task.partitionId():05d}-{number:05d}.warc.gz", buffer.getvalue()
-            temporary = f"{root}/data/.{name}.{task.taskAttemptId()}"
+            name, body = f"part-{shard:06d}-{number:05d}.warc.gz", buffer.getvalue()
+            temporary = f"{root}/data/.{name}.{TaskContext.get().taskAttemptId()}"
             with store.open_output_stream(temporary, compression=None) as f:
                 f.write(body)
             store.move(temporary, f"{root}/data/{name}")
@@ -87,7 +105,11 @@ def write_archives(pages: DataFrame, out: str, date: str = "1970-01-01T00:00:00Z
             number, buffer, records = number + 1, io.BytesIO(), 0
 
         for b in batches:
-            for page_id, url, html, digest, refers_to in zip(*(b.column(c) for c in ("page_id", "url", "html", "digest", "refers_to"))):
+            for of, page_id, url, html, digest, refers_to in zip(*(b.column(c) for c in ("shard", "page_id", "url", "html", "digest", "refers_to"))):
+                if of.as_py() != shard:
+                    if records:
+                        close()
+                    shard, number = of.as_py(), 0
                 payload = (html.as_py() or "").encode("utf-8", "surrogatepass")
                 buffer.write(record(page_id.as_py(), url.as_py(), payload, digest.as_py(), refers_to.as_py(), date))
                 records += 1
@@ -98,7 +120,8 @@ def write_archives(pages: DataFrame, out: str, date: str = "1970-01-01T00:00:00Z
         yield pa.RecordBatch.from_pylist([dict(zip(("file", "records", "bytes", "sha256"), x)) for x in done], schema=pa.schema(
             [("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())]))
 
-    ordered = planned.repartitionByRange(int(tasks), "page_id", "digest").sortWithinPartitions("page_id", "digest", "url")
+    placed = planned.withColumn("shard", shard_of("page_id")).repartitionById(len(starts) + 1, "shard")
+    ordered = placed.sortWithinPartitions("shard", "page_id", "digest", "url")
     written = ordered.mapInArrow(run, "file string, records long, bytes long, sha256 string")
     written.write.parquet(f"{out}/manifest")
     return pages.sparkSession.read.parquet(f"{out}/manifest")

@@ -76,6 +76,18 @@ def test_archives_give_back_every_page(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/c").count() == 0
 
 
+def test_archives_depend_on_the_rows_alone(spark, scratch):
+    rows = [(i * 7919 % 10007, f"http://a/{i}", f"<p>page {i % 4000}</p>" * (1 + i % 50)) for i in range(5000)] + [(None, "http://n/", "x")] * 2
+    manifests = []
+    for parts in (1, 7, 23):
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+        manifests.append(sorted(warc.write_archives(pages, f"{scratch}/{parts}", file_bytes=20_000).collect()))
+    assert manifests[0] == manifests[1] == manifests[2] and len(manifests[0]) >= warc.SHARDS
+    assert warc.read_archives(spark, f"{scratch}/7").count() == 5002
+    names = [r["page_id"] for r in warc.read_archives(spark, f"{scratch}/1").filter("page_id is not null").collect()]
+    assert sorted(names) == sorted(r[0] for r in rows[:-2])
+
+
 def test_rules_reach_equivalent_urls(spark):
     link = '<link href="{}" rel="canonical">'
     rows = [(1, "HTTP://News.ORG/a?x", None), (2, "http://x.example.org/es/1#top", ""), (3, "http://o.net/1", link.format("http://o.net/2")),
