@@ -14,8 +14,8 @@ from quiver.llm.text import _BYTE, Words, chunks, find_words, mix, span_hashes
 
 #: An item has leaked where some passage of a document is at least so similar: 1 - word edits / words of the item.
 SIMILARITY = 0.8
-#: Independent random walks, and word samples taken from each; a sample is SAMPLE steps of the walk.
-WALKS, SAMPLES, SAMPLE = 8, 12, 2
+#: Independent random walks per WORDS_PER_WALKS words, and samples taken from each; a sample is SAMPLE steps of the walk.
+WALKS, WORDS_PER_WALKS, SAMPLES, SAMPLE = 8, 30, 24, 2
 #: Items that are searched for at once; their index is broadcast.
 ITEMS_PER_BLOCK = 20_000
 #: Bytes of text that are searched at once.
@@ -33,33 +33,37 @@ def edits_allowed(length: np.ndarray) -> np.ndarray:
     return np.floor((1 - SIMILARITY) * length + 1e-9).astype(np.int64)
 
 
-def walk_keys(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Hash keys of windows, one row per sample.
+def walks_for(length: np.ndarray) -> np.ndarray:
+    """Random walks that find nearly every leak of items so long, all edits allowed; longer items need more."""
+    return WALKS * -(-length // WORDS_PER_WALKS)
+
+
+def walk_keys(values: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray, walks: int) -> np.ndarray:
+    """Hash keys of windows of ``length`` words from ``start``, one row per sample.
 
     A random walk reads a window: at each step it writes the current word and
     moves on or not, by a random bit of step and word. Windows that differ in
     few edits fall into step again, so their walks agree on many steps (edit
     distance becomes Hamming distance). A key is a few sampled steps of one
-    walk. Past its end a window reads as 0.
+    walk. Words from ``end`` on read as 0.
     """
-    rng = np.random.default_rng(11)
-    shares = rng.random((WALKS, SAMPLES, SAMPLE))
-    keys = np.zeros((WALKS * SAMPLES, len(start)), np.uint64)
+    shares = np.random.default_rng(11).random((walks, SAMPLES, SAMPLE))
+    keys = np.zeros((walks, SAMPLES, len(start)), np.uint64)
     if not len(start):
         return keys
-    steps, each = int(1.9 * length.max()) + 1, np.arange(len(start))
-    for walk in range(WALKS):
-        written, place = np.zeros((steps, len(start)), np.uint64), np.zeros(len(start), np.int64)
+    steps, walk = int(1.9 * length.max()) + 1, np.arange(walks)[:, None]
+    most = max(1, 4_000_000 // (steps * walks))
+    for part in range(0, len(start), most):
+        at, stop, size = (x[part: part + most] for x in (start, end, length))
+        written, place = np.zeros((steps, walks, len(at)), np.uint64), np.repeat(at[None], walks, axis=0)
         for step in range(steps):
-            word = np.where(place < length, values[np.minimum(start + place, len(values) - 1)], 0)
-            written[step] = word
-            place += (mix(word + np.uint64(1000 * walk + step + 1)) & np.uint64(1)).astype(np.int64)
+            word = written[step] = np.where(place < stop, values[np.minimum(place, len(values) - 1)], 0)
+            place += (mix(word + (1000 * walk + step + 1).astype(np.uint64)) & np.uint64(1)).astype(np.int64)
         for sample in range(SAMPLES):
-            row = walk * SAMPLES + sample
-            for part in range(SAMPLE):
-                step = (1.9 * shares[walk, sample, part] * length).astype(np.int64)
-                keys[row] += mix(written[step, each] + np.uint64(part + 1 + SAMPLE * row))
-    return keys
+            for i in range(SAMPLE):
+                step = (1.9 * shares[:, sample, i, None] * size).astype(np.int64)
+                keys[:, sample, part: part + most] += mix(written[step, walk, np.arange(len(at))] + np.uint64(i + 1))
+    return keys.reshape(walks * SAMPLES, -1)
 
 
 def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -74,7 +78,7 @@ def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """An index of benchmark items: their word hashes, seeds (runs of up to 3 words) and walk keys.
+    """An index of benchmark items: their word hashes and seeds (runs of up to 3 words).
 
     Each edit of an item breaks at most as many of its runs as a run has
     words, so a passage near enough keeps ``needed`` of them, all shifted by
@@ -87,7 +91,8 @@ class Items:
     length: np.ndarray = field(init=False)
     edits: np.ndarray = field(init=False)
     needed: np.ndarray = field(init=False)
-    keys: np.ndarray = field(init=False)
+    flat: np.ndarray = field(init=False)
+    first: np.ndarray = field(init=False)
 
     def __post_init__(self):
         length = np.array([len(w) for w in self.words], np.int64)
@@ -96,8 +101,7 @@ class Items:
         self.length, self.edits = length, edits
         self.needed = np.maximum(1, length - run + 1 - run * edits)
         flat, first = np.concatenate([np.zeros(0, np.uint64), *self.words]), np.concatenate(([0], np.cumsum(length)))
-        self.keys = walk_keys(flat, first[:-1], length)
-        self.runs = {}
+        self.flat, self.first, self.runs = flat, first, {}
         for q in np.unique(run).tolist():
             of = np.flatnonzero(run == q)
             item = np.repeat(of, length[of] - q + 1)
@@ -108,6 +112,16 @@ class Items:
             known[(seed >> np.uint64(42)).astype(np.int64)] = True
             self.runs[q] = seed[order], item[order], offset[order], known
 
+    def _alike(self, values: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether the item-sized window at each ``start`` shares a walk key with its item."""
+        alike, walks = np.zeros(len(item), bool), walks_for(self.length[item])
+        for n in np.unique(walks).tolist():
+            of = np.flatnonzero(walks == n)
+            i, length = item[of], self.length[item[of]]
+            window = walk_keys(values, start[of], end[of], length, n)
+            alike[of] = (window == walk_keys(self.flat, self.first[i], self.first[i] + length, length, n)).any(0)
+        return alike
+
     def find(self, words: Words) -> list[tuple[int, int, int, int]]:
         """``(text, item, first word, edits)`` of every leaked item, once per text at its best passage."""
         values, out = folded_hashes(words), {}
@@ -130,9 +144,7 @@ class Items:
             start = np.clip(start, words.first[text], words.first[text + 1] - 1)
             _, one = np.unique(mix(start.astype(np.uint64) * np.uint64(len(self.ids) + 1) + item.astype(np.uint64)), return_index=True)
             item, start, text = item[one], start[one], text[one]
-            keys = walk_keys(values, start, np.minimum(self.length[item], words.first[text + 1] - start))
-            alike = np.flatnonzero((keys == self.keys[:, item]).any(0))
-            for j in alike.tolist():
+            for j in np.flatnonzero(self._alike(values, item, start, words.first[text + 1])).tolist():
                 t, i = int(text[j]), int(item[j])
                 if out.get((t, i), (0, 1))[1] == 0:
                     continue

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import random
 import re
 
+import pyarrow as pa
+import pytest
 from made_texts import prose
 from pyspark.sql import functions as F
 
 from quiver.llm import decontaminate, secrets
+from quiver.llm.text import find_words
 
 
 def test_leaks_are_found_with_edits(spark, make_docs):
@@ -61,3 +65,20 @@ def test_secrets_of_several_words_and_of_any_length():
         assert secrets.redact(text) == text.replace(secret, "[SECRET]")
     for text in ('password: "Your password is too short"', 'title = "four plain words here"', '"public_key": "-----BEGIN PUBLIC KEY----- abc"'):
         assert secrets.redact(text) == text
+
+
+@pytest.mark.parametrize("length", [15, 40, 60, 120])
+@pytest.mark.parametrize("edit", ["drop", "change", "add"])
+def test_leaks_are_found_at_the_full_edit_allowance(length, edit):
+    """Items with a fifth of their words edited, each in a text of its own; exact edit distance allows all of them."""
+    rng, items, texts = random.Random(length), [prose(1000 + i, length).split() for i in range(60)], []
+    for i, item in enumerate(items):
+        words = list(item)
+        for at in sorted(rng.sample(range(length), length // 5), reverse=True):
+            words[at: at + (edit != "add")] = [] if edit == "drop" else [f"zz{at}"]
+        texts.append(f"{prose(5000 + i, 60)} {' '.join(words)}" + (f" {prose(9000 + i, 150)}" if i % 3 else ""))
+    words = find_words(pa.array([" ".join(item) for item in items]))
+    hashes = decontaminate.folded_hashes(words)
+    index = decontaminate.Items(list(range(60)), [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])])
+    found = {(text, item) for text, item, _, edits in index.find(find_words(pa.array(texts))) if edits <= length // 5}
+    assert len(found) >= 0.95 * 60 and all(text == item for text, item in found)
