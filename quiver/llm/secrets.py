@@ -17,10 +17,17 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: name = literal, name: literal, name := literal, name => literal; the literal quoted or one bare word.
+#: name = literal, name: literal, name := literal, name => literal. The literal is in triple quotes, quoted (a backslash
+#: escapes the next character) or one bare word.
 _PAIR = re.compile(
     r"""(?P<name>[A-Za-z_$][\w$.\-\[\]]{0,80})["'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=](?![:=/]))[ \t]{0,20}"""
-    r"""(?:[rbuf]?(?P<quote>["'`])(?P<text>[^"'`\n]++)(?P=quote)|(?P<bare>[^\s"'`,;(){}<>]++))""", re.A)
+    r"""(?:[rbufRBUF]{0,2}(?:(?P<triple>"{3}|'{3})(?P<long>.*?)(?P=triple)|(?P<quote>["'`])(?P<text>(?:\\.|(?!(?P=quote))[^\\\n])++)(?P=quote))"""
+    r"""|(?P<bare>[^\s"'`,;(){}<>]++))""", re.A | re.S)
+#: The same in markup: key="name" value="literal", and <name>literal</name>.
+_ATTRIBUTES = re.compile(
+    r"""\b(?:key|name|id)\s?=\s?(["'])(?P<name>[\w$.:\-]{1,80})\1\s{1,9}value\s?=\s?(?P<quote>["'])(?P<text>(?:(?!(?P=quote))[^<>\n])++)(?P=quote)""", re.A)
+_ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:\-]{0,80})>(?P<text>[^<>\n]++)</(?P=name)>", re.A)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 #: Parts of names that hold secrets, with their weights.
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3,
              "privatekey": 3, "accesskey": 3, "authkey": 3, "signingkey": 3, "encryptionkey": 3, "bearer": 2, "auth": 1, "key": 1}
@@ -46,6 +53,8 @@ def literal_score(name: str, literal: str) -> float:
         return 4.0
     plain = re.sub(r"[^a-z]", "", name.lower())
     weight = max((w for part, w in SENSITIVE.items() if part in plain), default=0)
+    if {"pass", "pw"} & {w.lower() for w in _NAME_WORD.findall(name)}:  # as a word of its own, not in "compass"
+        weight = 3
     if not weight or len(literal) < 8 or _PLACEHOLDER.match(literal):
         return 0.0
     if " " in literal:
@@ -59,13 +68,16 @@ def assigned_literals(text: str) -> list[tuple[str, int, int]]:
     known: dict[str, tuple[int, int]] = {}
     found = []
     for m in _PAIR.finditer(text):
-        group = "text" if m["text"] is not None else "bare"
+        group = "bare" if m["bare"] else "long" if m["triple"] else "text"
         start, end = m.span(group)
         if group == "bare" and m["bare"] in known:
             start, end = known[m["bare"]]
         known[m["name"]] = start, end
         if literal_score(m["name"], text[start:end]) >= 4:
             found.append(("literal", start, end))
+    for pattern, needed in ((_ATTRIBUTES, "value"), (_ELEMENT, "</")):
+        if needed in text:
+            found += [("literal", *m.span("text")) for m in pattern.finditer(text) if literal_score(m["name"], m["text"]) >= 4]
     return found
 
 
@@ -83,7 +95,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         base = list(found)
         found += {x for x in assigned_literals(text) if not any(a <= x[1] and x[2] <= b for _, a, b in base)}
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
@@ -126,7 +138,10 @@ def redact(text: str | None, mark: str = "[SECRET]") -> str | None:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in ``text`` replaced by a mark, and ``n_chars`` (if there) following the new text."""
+    """``docs`` with the secrets in ``text`` replaced by a mark, and ``n_chars`` (if there) following the new text.
+
+    NULL and empty texts stay as they are.
+    """
     at = docs.columns.index("text")
 
     def run(batches):

@@ -45,6 +45,17 @@ def test_constants_are_followed_to_sensitive_names():
     assert secrets.redact(text).startswith('base = "[SECRET]"\nname')
 
 
+def test_literals_of_common_syntax():
+    for text, secret in (  # made up for the test
+            ('password = """Zx91kfTT02mvX"""', "Zx91kfTT02mvX"), ('password = "p\'4ssWord!xyz123"', "p'4ssWord!xyz123"),
+            (r"db.secret = 'Zx91\'kfTT02mvX'; a = 1", r"Zx91\'kfTT02mvX"), ('DB_PASS = "Zx91kf,TT02mvX"', "Zx91kf,TT02mvX"),
+            ('<add key="db_pwd" value="Zx91kf!TT02mvX"/>', "Zx91kf!TT02mvX"), ("<dbPassword>Zx91kf!TT02mvX</dbPassword>", "Zx91kf!TT02mvX"),
+            ("base = '''Zx91kfTT02mvX'''\nuserPass = base", "Zx91kfTT02mvX")):
+        assert secrets.redact(text) == text.replace(secret, "[SECRET]"), text
+    for text in ('compass = "Zx91kfTT02mvX"', '<add key="title" value="Zx91kfTT02mvX"/>', 'a = """', "x = '" * 2000, "<b>Zx91kfTT02mvX</b>"):
+        assert secrets.redact(text) == text
+
+
 def test_redaction_keeps_rows_and_columns(make_docs):
     docs = make_docs(["plain text: nothing = here", "token = abcdef123456 tail"]).withColumn("secrets", F.lit(1))
     got = secrets.redact_secrets(docs)
