@@ -191,11 +191,11 @@ class Model:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Model:
+def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     """Learn from ``labels(doc_id, quality)`` of ``docs``: a fixed choice of at most ``SAMPLE_PER_LABEL`` rows a label.
 
-    Labels other than 0 and 1 are ignored. Without labelled documents a
-    ValueError is raised.
+    Labels other than 0 and 1 are ignored. Without labelled documents there is
+    no model (None).
     """
     known = labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct()
     share = known.agg(F.avg("quality")).first()[0]
@@ -220,7 +220,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     table = chosen.mapInArrow(run, "doc_id string, quality int, term binary, weight binary, style binary").toPandas()
     if not len(table):
-        raise ValueError("no labelled document to learn from")
+        return None
     table = table.sort_values(["doc_id", "quality", "term", "style"])
     found = (np.repeat(np.arange(len(table), dtype=np.int32), table.term.map(len) // 2), np.frombuffer(b"".join(table.term), np.uint16),
              np.frombuffer(b"".join(table.weight), np.float16))
@@ -229,9 +229,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     return Model.fit(rarity, found, style, quality, share)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``text`` replaced by ``score``, from 0 to 1; NULL and empty texts are scored like any other."""
-    shared, keep = docs.sparkSession.sparkContext.broadcast(model), [c for c in docs.columns if c not in ("text", "score")]
+def score(docs: DataFrame, model: Model | None) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``score``, from 0 to 1; NULL and empty texts are scored like any other.
+
+    Without a model every score is 0.5.
+    """
+    keep = [c for c in docs.columns if c not in ("text", "score")]
+    if model is None:
+        return docs.select(*keep, F.lit(0.5).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for b in batches:

@@ -51,6 +51,16 @@ def test_neighbours_score_every_row(spark, make_docs):
     assert got[got.doc_id.between(8, 11)].score.max() < got[got.doc_id < 8].score.min()
 
 
+def test_neighbours_without_documents_or_labels(spark, scratch, make_docs):
+    docs = make_docs(["a text", "another"])
+    labels = spark.createDataFrame([(0, None), (77, 1)], "doc_id long, quality int")
+    for name, rows, n in (("none", docs.limit(0), 0), ("unlabelled", docs, docs.count())):
+        rows.write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.write.parquet(f"{scratch}/{name}/labels.parquet")
+        got = neighbours.quality_scores(spark, f"{scratch}/{name}").collect()
+        assert len(got) == n and {(r["score"], r["predicted"]) for r in got} <= {(0.5, 0)}
+
+
 def test_neighbours_tell_texts_apart_by_their_words(spark, make_docs):
     def text(i, topic):  # made up: both kinds are written alike and differ in some of their words only
         rng = random.Random(i)
