@@ -2,7 +2,7 @@
 
 The encoding of a word's beginning is the beginning of some word's encoding,
 so one token says how each prefix ends: the only one that the merges leave
-unmerged beside the token before it. Words of an Arrow batch are put into a
+unmerged beside the token before it. The new words of an Arrow batch make a
 trie; a walk in depth finds that last token for every node once, however many
 words share it, and a word's ids are read back from its leaf.
 """
@@ -14,7 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 #: Runs of characters other than Unicode white space; no token reaches beyond one.
 _RUN = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-#: A Python worker remembers the ids of so many distinct runs.
-REMEMBERED = 300_000
+#: Bytes of text whose new words share a trie.
+CHUNK = 1 << 21
+#: A Python worker remembers the ids of so many distinct runs, and of as many seen before those.
+REMEMBERED = 250_000
 
 
 class TrieEncoder:
@@ -38,6 +40,7 @@ class TrieEncoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
@@ -46,83 +49,96 @@ class TrieEncoder:
         self.special = {t.content: i for i, t in rules.get_added_tokens_decoder().items()}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.vocab: dict[str, int] = model["vocab"]
+        if lacking := {c + end for c in ByteLevel.alphabet() for end in ("", END)} - self.vocab.keys():
+            raise ValueError(f"{path} has no token for {sorted(lacking)}")
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
+        self.made = {a + b: (rank, a, b) for (a, b), rank in self.ranks.items()}
         self.longest = max(map(len, self.vocab))
-        tokens = {i: t for t, i in (self.vocab | self.special).items()}
-        self.table = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         self.stands = lru_cache(1 << 18)(self._stands)
         self.known: dict[str, bytes] = {}
-
-    def _merged(self, symbols: list[str]) -> list[str]:
-        """Merge neighbours, the pair of lowest rank first."""
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.ranks):
-                break
-            symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2:]]
-        return symbols
-
-    def _stands(self, before: str | None, token: str) -> bool:
-        """Whether merging leaves ``token`` as it is behind the token ``before`` (None: at a word's start)."""
-        want = [token] if before is None else [before, token]
-        return self._merged([s for t in want for s in symbols_of(t)]) == want
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The ids of distinct words, by one walk through their trie."""
-        root: dict = {}
-        for word in words:
-            node, (*inner, last) = root, symbols_of(word + END)
-            for symbol in inner:
-                node = node.setdefault(symbol, {})
-            node[last] = word
-        ids, path = {}, []
-        ends: list[tuple[str, int]] = []  # for each prefix of the path: its last token and where that begins
-        walk = [(0, symbol, child) for symbol, child in root.items()]
-        while walk:
-            depth, symbol, child = walk.pop()
-            del path[depth:], ends[depth:]
-            path.append(symbol)
-            ends.append(self._last_token(path, ends))
-            if isinstance(child, dict):
-                walk += [(depth + 1, s, c) for s, c in child.items()]
-                continue
-            at, found = len(ends), []
+        self.before: dict[str, bytes] = {}
+
+    def _stands(self, before: str, token: str) -> bool:
+        """Whether merging leaves ``token`` as it is behind the token ``before``.
+
+        Undoes the merges of both, the latest first, and looks for a merge of
+        the two neighbours at their border that would have come before. Of
+        equal merges the left one comes first.
+        """
+        until, same_too = len(self.ranks), False
+        while True:
+            rank = self.ranks.get((before, token))
+            if rank is not None and (rank < until or same_too and rank == until):
+                return False
+            left, right = self.made.get(before), self.made.get(token)
+            if left and (not right or left[0] > right[0]):
+                (until, _, before), same_too = left, False
+            elif right:
+                (until, token, _), same_too = right, True
+            else:
+                return True
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of distinct words, by one walk through their trie.
+
+        The trie is the sorted words: each adds the nodes behind the prefix
+        that it shares with the word before, which is a walk in depth.
+        """
+        ids, before = {}, ""
+        tokens: list[str] = []  # for each prefix of the word, its last token and where that begins
+        starts: list[int] = []
+        vocab, stands, longest = self.vocab, self.stands, self.longest
+        for word in sorted(words):
+            shared = next((i for i, (a, b) in enumerate(zip(before[:-1], word[:-1])) if a != b), min(len(before), len(word)) - 1)
+            del tokens[max(0, shared):], starts[max(0, shared):]
+            for end in range(len(tokens) + 1, len(word) + 1):
+                start = max(0, end - longest)
+                token = word[start: end] if end < len(word) else word[start:] + END
+                while token not in vocab or start and not stands(tokens[start - 1], token):
+                    start, token = start + 1, token[1:]
+                tokens.append(token)
+                starts.append(start)
+            at, found = len(word), []
             while at:
-                token, at = ends[at - 1]
-                found.append(self.vocab[token])
-            ids[child] = found[::-1]
+                found.append(vocab[tokens[at - 1]])
+                at = starts[at - 1]
+            ids[word] = array("I", found[::-1]).tobytes()
+            before = word
         return ids
 
-    def _last_token(self, path: list[str], ends: list[tuple[str, int]]) -> tuple[str, int]:
-        first = max(0, len(path) - self.longest)
-        tail = "".join(path[first:])
-        for start in range(first, len(path)):
-            token = tail[start - first:]
-            if token in self.vocab and self.stands(ends[start - 1][0] if start else None, token):
-                return token, start
-        raise ValueError(f"the vocabulary has no token for {path[-1]!r}")
+    def _words(self, run: str) -> list[str]:
+        """The words of a run without white space, in the characters that stand for bytes."""
+        if run.isascii() and run.isalpha():
+            return [run.lower()]
+        return [word for word, _ in self.split(self.normalize(run))]
+
+    def _learn(self, runs: set[str]) -> None:
+        """Work out the ids of all ``runs`` and remember them."""
+        words = {run: self._words(run) for run in runs - self.before.keys()}
+        self.known |= {run: self.before[run] for run in runs & self.before.keys()}
+        # A plain word is a run of its own, so its ids may be known.
+        every = {word for of in words.values() for word in of}
+        ids = {word: self.known[word] for word in every if word.isascii() and word in self.known}
+        ids |= self.encode_words(every - ids.keys())
+        self.known |= {run: b"".join([ids[word] for word in of]) for run, of in words.items()}
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without special tokens."""
+        runs = [_RUN.findall(text) for text in texts]
+        every = set().union(*runs)
+        new = every - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, self.before, new = {}, self.known, every
+        self._learn(new)
+        known = self.known
+        return [b"".join([known[run] for run in text]) for text in runs]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as unsigned 32-bit integers in a row."""
         parts = [self.special_split(text) for text in texts]
-        runs = [[[part] if part in self.special else _RUN.findall(part) for part in text] for text in parts]
-        new = {run for text in runs for part in text for run in part} - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {run for text in runs for part in text for run in part}
-        words = {run: [word for word, _ in self.split(self.normalize(run))] for run in new if run not in self.special}
-        ids = self.encode_words({word for run in words.values() for word in run})
-        self.known |= {run: array("I", [i for word in of for i in ids[word]]).tobytes() for run, of in words.items()}
-        self.known |= {token: array("I", [i]).tobytes() for token, i in self.special.items()}
-        return [b"".join([self.known[run] for part in text for run in part]) for text in runs]
-
-
-def symbols_of(token: str) -> list[str]:
-    """The characters that merging starts from; the last one of a word carries its end mark."""
-    if not token.endswith(END):
-        return list(token)
-    inner = token[: -len(END)]
-    return [*inner[:-1], inner[-1:] + END]
+        ids = iter(self._plain([part for text in parts for part in text[::2]]))
+        special = {token: array("I", [i]).tobytes() for token, i in self.special.items()}
+        return [b"".join([special[part] if i % 2 else next(ids) for i, part in enumerate(text)]) for text in parts]
 
 
 @lru_cache(4)
@@ -131,6 +147,15 @@ def load(path: str) -> TrieEncoder:
     return TrieEncoder(path)
 
 
+@lru_cache(4)
+def token_table(path: str) -> pa.Array:
+    """The token of every id, special ones included; NULL where there is none."""
+    with open(path, encoding="utf-8") as f:
+        rules = json.load(f)
+    tokens = {i: t for t, i in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
+
+
 def _path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -161,7 +186,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    return _with_column(docs, "ids", T.ArrayType(T.IntegerType()), chunks, make)
+    return _with_column(docs, "ids", T.ArrayType(T.IntegerType()), partial(chunks, limit=CHUNK), make)
 
 
 def decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -176,7 +201,7 @@ def decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         return (batch.slice(at, 256) for at in range(0, batch.num_rows, 256))
 
     def make(part: pa.RecordBatch) -> pa.Array:
-        ids, table = part.column("ids"), load(path).table
+        ids, table = part.column("ids"), token_table(path)
         flat = ids.flatten()
         flat = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table))), flat, None)
         sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)

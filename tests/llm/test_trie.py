@@ -47,10 +47,22 @@ def test_ids_of_any_text(path, library, texts):
 
 def test_shared_prefixes_are_worked_out_once(path):
     encoder = trie.TrieEncoder(path)
-    calls, last = [], encoder._last_token
-    encoder._last_token = lambda path, ends: calls.append(1) or last(path, ends)
-    encoder.encode_words(["international", "internationals", "internal"])
-    assert len(calls) == len("international") + 3  # a word's last character is a node of its own
+    asked, stands = [], encoder.stands
+    encoder.stands = lambda before, token: asked.append((before, token)) or stands(before, token)
+    alone = []
+    for word in ("international", "internationals", "internationally"):
+        encoder.encode_words([word])
+        alone.append(len(asked))
+    encoder.encode_words(["internationals", "internationally", "international"])
+    assert len(asked) - alone[-1] < alone[-1] / 2
+
+
+def test_forgotten_words_are_learnt_again(path, library, monkeypatch):
+    monkeypatch.setattr(trie, "REMEMBERED", 50)
+    encoder = trie.TrieEncoder(path)
+    for i in range(30):
+        texts = [prose(i % 4, 20 + 9 * (i % 7)), "the " + prose(i, 5)]
+        assert [list(memoryview(ids).cast("I")) for ids in encoder.encode(texts)] == [ids_of(library, t) for t in texts]
 
 
 def test_documents_and_their_digests(spark, scratch, make_docs, library):
