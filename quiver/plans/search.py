@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quiver.functions import vector as V
 from quiver.operators import ivf
+from quiver.operators.cellwise import exact_by_cells
 from quiver.operators.knn import exact_topk
 from quiver.plans import sqlparts as _S
 from quiver.plans.context import Collection
@@ -51,6 +52,25 @@ def ann_batch_search(spark: SparkSession, data_dir: str, output: str | None = No
     return spark.read.parquet(out)
 
 
+def _search_by_cells(c: Collection, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    members = ivf.assign_cells(c.valid, c.centroids, keep=["vec_id", "embedding", "norm"], dim=c.dim, budget_bytes=c.budget)
+    return exact_by_cells(queries, materialize(members.withColumnRenamed("score", "cell_score")), c.centroids, c.n_cells, dim=c.dim, budget_bytes=c.budget)
+
+
+def exact_cell_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`exact_batch_search`, found without comparing queries with cells that can't hold one."""
+    c = Collection(spark, data_dir)
+    return _search_by_cells(c, materialize(c.valid_queries))[0]
+
+
+def skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the collection exact search by cells reads: ``(query_id, top_k, cells, rows, skipped_share)`` per query."""
+    c = Collection(spark, data_dir)
+    queries = materialize(c.valid_queries)
+    read = _search_by_cells(c, queries)[1].groupBy("query_id").agg(F.count(F.lit(1)).alias("cells"), F.sum("n_rows").alias("rows"))
+    return queries.select("query_id", "top_k").join(read, "query_id").withColumn("skipped_share", 1 - F.col("rows") / F.lit(c.n_valid))
+
+
 def _batch_queries(c: Collection) -> DataFrame:
     """Answerable queries that name load batches, with the distinct ``batches`` they may return rows from."""
     chosen = c.table("query_batches").groupBy("query_id").agg(F.collect_set("batch_id").alias("batches"))
