@@ -19,7 +19,7 @@ WALKS, WORDS_PER_WALKS, SAMPLES, SAMPLE = 8, 30, 24, 2
 #: Items that are searched for at once; their index is broadcast.
 ITEMS_PER_BLOCK = 20_000
 #: Bytes of text that are searched at once.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -52,7 +52,7 @@ def walk_keys(values: np.ndarray, start: np.ndarray, end: np.ndarray, length: np
     if not len(start):
         return keys
     steps, walk = int(1.9 * length.max()) + 1, np.arange(walks)[:, None]
-    most = max(1, 4_000_000 // (steps * walks))
+    most = max(1, 500_000 // (steps * walks))
     for part in range(0, len(start), most):
         at, stop, size = (x[part: part + most] for x in (start, end, length))
         written, place = np.zeros((steps, walks, len(at)), np.uint64), np.repeat(at[None], walks, axis=0)
