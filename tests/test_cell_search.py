@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from quiver.functions import vector as V
-from quiver.operators import ivf
+from quiver.operators import cellwise, ivf
 from quiver.operators.cellwise import exact_by_cells
 from quiver.operators.knn import exact_topk
 from quiver.plans.search import skipped_rows
@@ -30,3 +30,10 @@ def test_far_cells_are_skipped_and_no_row_is_lost(spark):
 def test_share_of_skipped_rows(spark, sf001):
     got = skipped_rows(spark, sf001).collect()
     assert got and all(0 <= r["skipped_share"] < 1 for r in got)
+
+
+def test_pairs_of_query_and_cell_carry_no_vectors(spark, sf0001, monkeypatch):
+    asked, search = [], cellwise.search_in_cells
+    monkeypatch.setattr(cellwise, "search_in_cells", lambda pairs, *rest, **split: asked.append(pairs.columns) or search(pairs, *rest, **split))
+    assert skipped_rows(spark, sf0001).count()
+    assert asked == [["query_id", "cell_id", "floor"]] * 2
