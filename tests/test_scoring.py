@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from quiver.functions.scoring import BestRows, fold_norms, grid_cosine
+from quiver.functions.scoring import BestRows, count_better, fold_norms, grid_cosine
 from quiver.operators.knn import _local_counts
 
 
@@ -54,3 +54,24 @@ def test_best_rows_over_batches_equal_a_full_ranking():
     query, ids, score = best.result()
     want = [(i, x) for i in range(9) for x in np.lexsort((np.arange(500), -cos[i]))[:k[i]]]
     assert list(zip(query, ids)) == want and (score == cos[query, ids]).all()
+
+
+def test_few_positions_of_a_query_are_counted_without_sorting_the_rows(monkeypatch):
+    (v, vn), (q, qn) = _made(2_000, 6, 5), _made(4, 6, 6)
+    cos = grid_cosine(q, v, qn, vn)
+    ids = [np.argsort(cos[i], kind="stable")[[0, 700, 1_999]] for i in range(4)]
+    t_score = np.concatenate([cos[i, x] for i, x in enumerate(ids)])
+    sort, longest = np.argsort, []
+    monkeypatch.setattr(np, "argsort", lambda a, *rest, **more: longest.append(len(a)) or sort(a, *rest, **more))
+    got = count_better(v, np.arange(2_000), vn, q, qn, np.arange(0, 13, 3), t_score, np.concatenate(ids))
+    assert got.tolist() == [int(((cos[i] > cos[i, x]) | ((cos[i] == cos[i, x]) & (np.arange(2_000) < x))).sum()) for i in range(4) for x in ids[i]]
+    assert not longest
+
+
+def test_rows_that_all_tie_are_counted_in_little_memory():
+    v = np.ones((50_000, 70))
+    tracemalloc.start()
+    got = count_better(v, np.arange(50_000), fold_norms(v), v[:20], fold_norms(v[:20]), np.arange(21), np.ones(20), np.full(20, 9))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.tolist() == [9] * 20 and peak < 100_000_000  # gathering the pairs at once would take 220 MB
