@@ -6,8 +6,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from quiver.functions.scoring import BestRows, count_better, fold_norms, grid_cosine
+from quiver.functions.scoring import BestRows, count_better, fold_norms, grid_cosine, top_matches
 from quiver.operators.knn import _local_counts
 
 
@@ -75,3 +76,16 @@ def test_rows_that_all_tie_are_counted_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert got.tolist() == [9] * 20 and peak < 100_000_000  # gathering the pairs at once would take 220 MB
+
+
+@pytest.mark.parametrize("metric", ["cos", "l2"])
+def test_ranking_many_centres_for_each_row_takes_little_memory(metric):
+    (q, _), (c, _) = _made(1_000, 70, 7), _made(500, 70, 8)
+    tracemalloc.start()
+    row, center, score, rank = top_matches(q, c, np.arange(500), 400, metric)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(row) == 400_000 and peak < 100_000_000  # the vectors of all pairs would take 450 MB
+    exact = grid_cosine(q[:5], c, fold_norms(q[:5]), fold_norms(c)) if metric == "cos" else -((q[:5, None] - c) ** 2).sum(axis=2)
+    best = np.take_along_axis(exact, center[:2_000].reshape(5, 400), axis=1)
+    assert np.allclose(best, -np.sort(-exact, axis=1)[:, :400])
