@@ -91,3 +91,12 @@ def test_grading_with_tiny_budget(spark, sf001):
     narrow = searchlog.grade(Collection(spark, sf001, budget_bytes=4_000))
     cols = ["log_id", "penalty", "valid_result", "n_ids"]
     assert _rows(narrow, cols) == _rows(wide, cols)
+
+
+def test_a_search_task_returns_the_best_rows_of_all_its_cells(coll):
+    from quiver.operators.ivf_cells import cell_candidates
+
+    q = coll.valid_queries
+    one_task = cell_candidates(q, coll.postings, coll.centroids, coll.codewords, coll.n_valid, coll.n_cells, tasks_per_core=0)
+    cols = ["query_id", "vec_id", "score"]
+    assert _rows(one_task, cols) == _rows(coll.ann(q), cols)
