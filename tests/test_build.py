@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+from quiver.operators import ivf, train
 from quiver.operators.ivf import cell_count_defaults, codewords_for
 from quiver.plans import build
 from quiver.plans.context import Collection
@@ -96,3 +97,13 @@ def test_open_index_failures_and_warnings(spark, sf0001, tmp_path):
     with pytest.warns(UserWarning, match="no codebook"):
         rows = model.open_index(spark, sf0001).collect()
     assert any(r["zero_centroid"] for r in rows)
+
+
+def test_codebook_steps_read_stored_members(spark, sf0001, monkeypatch):
+    c, read = Collection(spark, sf0001), []
+    steps = train.run_lloyd
+    monkeypatch.setattr(train, "run_lloyd", lambda points, *rest, **more: read.append(points) or steps(points, *rest, **more))
+    members = ivf.assign_cells(c.valid, c.centroids, keep=["vec_id", "embedding"])
+    assert train.train_codebooks(members, c.n_valid, iterations=1).count()
+    plan = read[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and "LogicalRDD" in plan  # cells are not assigned again in every step
